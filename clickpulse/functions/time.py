@@ -37,6 +37,12 @@ def utc_date(t_ms: Column) -> Column:
     return F.date_from_unix_date(floor_div(t_ms, MS_PER_DAY).cast("int"))
 
 
+def utc_date_text(t_ms: Column) -> Column:
+    """UTC calendar date of epoch milliseconds as ``yyyy-MM-dd`` (years past 9999 unsigned)."""
+    day = utc_date(t_ms)
+    return F.format_string("%04d-%02d-%02d", F.year(day), F.month(day), F.dayofmonth(day))
+
+
 def utc_text(t_ms: Column) -> Column:
     """Render epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.S`` in UTC (tenths of a second).
 
@@ -44,10 +50,9 @@ def utc_text(t_ms: Column) -> Column:
     ``2025-11-24 01:00:00.0``.
     """
     ms_of_day = F.pmod(t_ms, F.lit(MS_PER_DAY))
-    day = utc_date(t_ms)
     # Built from fields: a date cast to text would print years past 9999 with a '+' sign.
     return F.concat(
-        F.format_string("%04d-%02d-%02d", F.year(day), F.month(day), F.dayofmonth(day)),
+        utc_date_text(t_ms),
         F.lit(" "),
         F.format_string(
             "%02d:%02d:%02d.%d",

@@ -17,6 +17,7 @@ from clickpulse.operators.sequence import running_max_before
 from clickpulse.operators.visitors import distinct_per_window
 from clickpulse.operators.windows import sliding_counts, tumbling_counts
 from clickpulse.sources.tables import behavior_lines
+from clickpulse.sources.topic import HOT_ITEMS_TOPIC, topic_messages
 
 VIEW = "pv"
 HOT_ITEMS_SIZE_MS = 3_600_000
@@ -205,5 +206,11 @@ __all__ = [
     "late_views",
     "page_views",
     "parse_behavior_lines",
+    "publish_behavior_lines",
     "unique_visitors",
 ]
+
+
+def publish_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages the behaviour loader writes to the hot-items topic: one per line, bad ones too."""
+    return topic_messages(behavior_lines(spark, data_dir), HOT_ITEMS_TOPIC)

@@ -143,3 +143,7 @@ ITEM_CATEGORY_CONFLICTS_SQL = BEHAVIOR_PARSE_CTE + """
 SELECT item_id, CAST(count(DISTINCT category_id) AS INTEGER) AS categories, count(*) AS lines
 FROM good GROUP BY item_id HAVING count(DISTINCT category_id) >= 2
 """
+
+PUBLISH_BEHAVIOR_LINES_SQL = """
+SELECT 'hotitems' AS topic, CAST(NULL AS VARCHAR) AS msg_key, line AS value FROM behavior_lines
+"""
