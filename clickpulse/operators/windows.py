@@ -109,6 +109,28 @@ def _sweep_plan(
     ).select(*keys, (F.col("w") * F.lit(slide_ms)).alias("window_end_ms"), count_col)
 
 
+def windows_from_panes(
+    panes: DataFrame,
+    keys: list[str],
+    size_ms: int,
+    slide_ms: int,
+    count_col: str = "cnt",
+    method: str = "auto",
+    chunk_panes: int = DEFAULT_CHUNK_PANES,
+) -> DataFrame:
+    """Sliding-window counts from pane counts (``keys..., pane, c``): ``keys..., window_end_ms, cnt``."""
+    k = _check_sizes(size_ms, slide_ms)
+    if method == "auto":
+        method = "explode" if k <= EXPLODE_MAX_PANES else "sweep"
+    if method == "explode":
+        return _explode_plan(panes, keys, k, slide_ms, count_col)
+    if method == "sweep":
+        if chunk_panes <= 0:
+            raise ValueError("chunk_panes must be positive")
+        return _sweep_plan(panes, keys, k, slide_ms, count_col, chunk_panes)
+    raise ValueError(f"unknown method {method!r}")
+
+
 def sliding_counts(
     df: DataFrame,
     keys: list[str],
@@ -126,17 +148,9 @@ def sliding_counts(
     ``explode``, ``sweep`` or ``auto`` (explode up to 16 panes per window). Both give the
     same rows; the sum of counts is ``size / slide`` times the number of rows.
     """
-    k = _check_sizes(size_ms, slide_ms)
-    if method == "auto":
-        method = "explode" if k <= EXPLODE_MAX_PANES else "sweep"
+    _check_sizes(size_ms, slide_ms)
     panes = pane_counts(df, keys, time_ms, slide_ms)
-    if method == "explode":
-        return _explode_plan(panes, keys, k, slide_ms, count_col)
-    if method == "sweep":
-        if chunk_panes <= 0:
-            raise ValueError("chunk_panes must be positive")
-        return _sweep_plan(panes, keys, k, slide_ms, count_col, chunk_panes)
-    raise ValueError(f"unknown method {method!r}")
+    return windows_from_panes(panes, keys, size_ms, slide_ms, count_col, method, chunk_panes)
 
 
 def window_start_ms(end_ms: Column, size_ms: int) -> Column:
