@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # Spark's plain ``trim`` removes only the space, so tabs and carriage returns would stay.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-# An optionally signed run of decimal digits, nothing else.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# DEL (U+007F): a cast trims it from the ends, but it is not part of the trimmed set.
+_DEL = "\x7f"
 
 
 def java_trim(col: Column) -> Column:
@@ -23,15 +23,20 @@ def field(parts: Column, index: int) -> Column:
     return F.get(parts, F.lit(index))
 
 
-def strict_long(text: Column) -> Column:
-    """Parse decimal text as a 64-bit integer; null unless it is digits with an optional sign.
+def _strict(text: Column, type_name: str) -> Column:
+    # try_cast parses exactly: an optional sign and ASCII digits within range, nothing else
+    # (no decimal point, exponent or digit separators), whatever the ANSI setting. It also
+    # trims characters up to U+0020 and DEL from the ends; the callers trim the former
+    # themselves, and DEL at an end is rejected here.
+    plain = ~(text.startswith(_DEL) | text.endswith(_DEL))
+    return F.when(plain, text.try_cast(type_name))
+
 
-    Casting alone would accept forms such as ``1.5`` in some modes, so the syntax is
-    checked first and ``try_cast`` only guards the range.
-    """
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+def strict_long(text: Column) -> Column:
+    """Parse decimal text as a 64-bit integer; null unless it is digits with an optional sign."""
+    return _strict(text, "bigint")
 
 
 def strict_int(text: Column) -> Column:
     """Parse decimal text as a 32-bit integer with the same rules as :func:`strict_long`."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    return _strict(text, "int")

@@ -34,34 +34,56 @@ def parse_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``behavior_raw`` (field 4 as written), ``event_ms`` (field 5 read as epoch seconds, in
     milliseconds), ``event_time`` and ``valid``. Input columns are kept.
     """
-    parts = F.split(F.col(line_col), ",", -1)
-    user = strict_long(java_trim(field(parts, 0)))
-    item = strict_long(java_trim(field(parts, 1)))
-    category = strict_int(java_trim(field(parts, 2)))
-    seconds = strict_long(java_trim(field(parts, 4)))
-    valid = (
-        (F.size(parts) >= 5)
-        & user.isNotNull()
-        & item.isNotNull()
-        & category.isNotNull()
-        & seconds.isNotNull()
-        & seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    # At most six parts: five fields and the unsplit rest, so long trailing fields cost
+    # one substring instead of many.
+    split = lines.select("*", F.split(F.col(line_col), ",", 6).alias("_parts"))
+    parts = F.col("_parts")
+    fields = _parse_once(
+        split,
+        {
+            "_n": F.size(parts),
+            "_user": strict_long(java_trim(field(parts, 0))),
+            "_item": strict_long(java_trim(field(parts, 1))),
+            "_category": strict_int(java_trim(field(parts, 2))),
+            "_behavior": field(parts, 3),
+            "_seconds": strict_long(java_trim(field(parts, 4))),
+        },
     )
-    valid = F.coalesce(valid, F.lit(False))
-    event_ms = F.when(valid, seconds * F.lit(1000))
-    return lines.select(
-        "*",
-        F.when(valid, user).alias("user_id"),
-        F.when(valid, item).alias("item_id"),
-        F.when(valid, category).alias("category_id"),
-        F.when(valid, java_trim(field(parts, 3))).alias("behavior"),
-        F.when(valid, field(parts, 3)).alias("behavior_raw"),
+    valid = F.coalesce(
+        (F.col("_n") >= 5)
+        & F.col("_user").isNotNull()
+        & F.col("_item").isNotNull()
+        & F.col("_category").isNotNull()
+        & F.col("_seconds").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS),
+        F.lit(False),
+    )
+    checked = fields.withColumn("valid", valid)
+    ok = F.col("valid")
+    event_ms = F.when(ok, F.col("_seconds") * F.lit(1000))
+    return checked.select(
+        *lines.columns,
+        F.when(ok, F.col("_user")).alias("user_id"),
+        F.when(ok, F.col("_item")).alias("item_id"),
+        F.when(ok, F.col("_category")).alias("category_id"),
+        F.when(ok, java_trim(F.col("_behavior"))).alias("behavior"),
+        F.when(ok, F.col("_behavior")).alias("behavior_raw"),
         event_ms.alias("event_ms"),
         F.timestamp_millis(event_ms).alias("event_time"),
-        valid.alias("valid"),
+        ok,
     )
 
 
+def _parse_once(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
+    """Add the ``parsed`` columns, evaluated exactly once per row.
+
+    The columns come out of a one-row ``stack`` generator. A later filter on them (such as
+    ``valid``) cannot be pushed below a generator, so it reads the parsed values instead of
+    being rewritten into a copy of the parsing expressions, which would run every parse
+    twice and split the line once per field.
+    """
+    return df.select("*", F.stack(F.lit(1), *parsed.values()).alias(*parsed.keys())).drop("_parts")
+
+
 def _log_event_time(token: Column) -> Column:
     """UTC instant of a ``dd/MM/yyyy:HH:mm:ss`` token, or null unless it is a real time."""
 
@@ -87,23 +109,32 @@ def parse_access_log(records: DataFrame, line_col: str = "line") -> DataFrame:
     and 7; ``zone`` is token 5 as written. Adds those columns, ``event_ms``, ``event_time``
     and ``valid``; input columns are kept.
     """
-    tokens = F.split(F.col(line_col), " ", -1)
-    event_time = _log_event_time(field(tokens, 3))
-    valid = F.coalesce((F.size(tokens) >= 7) & event_time.isNotNull(), F.lit(False))
-
-    def token(i: int) -> Column:
-        return F.when(valid, java_trim(field(tokens, i)))
-
-    return records.select(
-        "*",
-        token(0).alias("ip"),
-        token(2).alias("user_id"),
-        F.when(valid, event_time).alias("event_time"),
-        token(5).alias("method"),
-        token(6).alias("url"),
-        F.when(valid, field(tokens, 4)).alias("zone"),
-        F.when(valid, F.unix_millis(event_time)).alias("event_ms"),
-        valid.alias("valid"),
+    split = records.select("*", F.split(F.col(line_col), " ", -1).alias("_parts"))
+    tokens = F.col("_parts")
+    fields = _parse_once(
+        split,
+        {
+            "_n": F.size(tokens),
+            "_time": _log_event_time(field(tokens, 3)),
+            "_ip": field(tokens, 0),
+            "_user": field(tokens, 2),
+            "_zone": field(tokens, 4),
+            "_method": field(tokens, 5),
+            "_url": field(tokens, 6),
+        },
+    )
+    checked = fields.withColumn("valid", F.coalesce((F.col("_n") >= 7) & F.col("_time").isNotNull(), F.lit(False)))
+    ok = F.col("valid")
+    return checked.select(
+        *records.columns,
+        F.when(ok, java_trim(F.col("_ip"))).alias("ip"),
+        F.when(ok, java_trim(F.col("_user"))).alias("user_id"),
+        F.when(ok, F.col("_time")).alias("event_time"),
+        F.when(ok, java_trim(F.col("_method"))).alias("method"),
+        F.when(ok, java_trim(F.col("_url"))).alias("url"),
+        F.when(ok, F.col("_zone")).alias("zone"),
+        F.when(ok, F.unix_millis(F.col("_time"))).alias("event_ms"),
+        ok,
     )
 
 
