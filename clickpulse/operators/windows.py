@@ -9,7 +9,7 @@ per window before aggregating. Both plans here first count per key and *pane* (a
 slide-sized tumbling window), which the partial aggregate shrinks before the shuffle.
 
 * ``explode``: each pane count is copied to its ``size / slide`` windows and re-summed.
-  Cheap when a pane is in few windows (12 for hourly windows every 5 minutes).
+  Cheap only when a pane is in very few windows.
 * ``sweep``: a pane count ``c`` at pane ``p`` is a step of ``+c`` at window ``p + 1`` and
   ``-c`` at window ``p + k + 1``; a running sum over the steps gives every window's count,
   emitted once per window. Work follows the number of output rows, not ``rows * k``.
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from clickpulse.functions.time import floor_div, tumbling_end_ms
 
 DEFAULT_CHUNK_PANES = 4096
-# Panes per window up to which copying pane counts beats the sweep.
-EXPLODE_MAX_PANES = 16
+# Panes per window up to which copying pane counts beats the sweep (measured: already at
+# 12 panes the sweep is faster, as it shuffles two steps per pane instead of 12 copies).
+EXPLODE_MAX_PANES = 2
 
 
 def tumbling_counts(
@@ -145,7 +146,7 @@ def sliding_counts(
 
     Every row at time ``t`` is in each window ``[e - size, e)`` with ``e`` a multiple of
     ``slide`` and ``t < e <= t + size``: ``size / slide`` windows. ``method`` is
-    ``explode``, ``sweep`` or ``auto`` (explode up to 16 panes per window). Both give the
+    ``explode``, ``sweep`` or ``auto`` (explode up to 2 panes per window). Both give the
     same rows; the sum of counts is ``size / slide`` times the number of rows.
     """
     _check_sizes(size_ms, slide_ms)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.time import MS_PER_HOUR, tumbling_end_ms, utc_date, utc_text
+from clickpulse.functions.time import MS_PER_HOUR, session_is_utc, tumbling_end_ms, utc_date, utc_text
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.windows import sliding_counts, window_start_ms
 from clickpulse.sources.tables import marketing_events
@@ -37,9 +37,10 @@ def activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_window_text(counts: DataFrame, size_ms: int) -> DataFrame:
+    utc = session_is_utc(counts.sparkSession)
     return counts.select(
-        utc_text(window_start_ms(F.col("window_end_ms"), size_ms)).alias("window_start"),
-        utc_text(F.col("window_end_ms")).alias("window_end"),
+        utc_text(window_start_ms(F.col("window_end_ms"), size_ms), utc).alias("window_start"),
+        utc_text(F.col("window_end_ms"), utc).alias("window_end"),
         "*",
     )
 
