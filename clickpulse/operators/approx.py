@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.udf_shipping import ship_by_value
+
 # HLL sketch size: 2^14 registers, about 0.8 % standard error.
 DEFAULT_LG_K = 14
 
@@ -38,6 +40,7 @@ def misra_gries(df: DataFrame, group_col: str, key_col: str, counters: int) -> D
     ``group_col`` and ``key_col`` must be 64-bit integers.
     """
     out_schema = f"{group_col} bigint, {key_col} bigint, est bigint"
+    ship_by_value()
 
     def summarize(batches):
         summaries: dict[int, pd.Series] = {}

@@ -8,15 +8,18 @@ is not yet set is *new* and raises the running count, any other view is a *repea
 All plans aggregate before they shuffle, and none gathers a window or a user in one task:
 
 * distinct counts are two-level aggregates (per window and value, then per window);
+* offsets are computed once per (window, user), after the first aggregate;
 * the first view per (window, offset) is a ``min`` aggregate;
-* repeats come from views pre-counted per (window, offset, user, time), joined with the
-  first sightings on all four columns, so a very active user is a few rows per second;
+* repeats come from views pre-counted per (window, user, time), joined with the first
+  sightings on all three columns, so a very active user is a few rows per second;
 * the running count numbers first sightings per window with a range-partitioned sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.operators.sequence import number_within_groups
@@ -35,35 +38,55 @@ def distinct_per_window(df: DataFrame, window_col: str, value_col: str, out_col:
     )
 
 
-def first_sightings(views: DataFrame, window_col: str = "window_end_ms", offset_col: str = "bit_offset") -> DataFrame:
-    """The first view of each (window, offset) in (event_ms, user_id) order.
+OffsetFn = Callable[[Column], Column]
+
+
+def first_sightings(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
+    """The first view of each (window, bit) in (event_ms, user_id) order.
 
-    Returns ``window_col, offset_col, event_ms, user_id``: one row per set bit.
+    ``views`` has ``window_col, user_id, event_ms``; ``offset`` maps a user id to its bit.
+    Each user's earliest view per window is found first, so the offset is computed once
+    per (window, user) rather than per view. Returns ``window_col, bit_offset, event_ms,
+    user_id``: one row per set bit.
     """
+    per_user = views.groupBy(window_col, "user_id").agg(F.min("event_ms").alias("event_ms"))
     return (
-        views.groupBy(window_col, offset_col)
+        per_user.withColumn("bit_offset", offset(F.col("user_id")))
+        .groupBy(window_col, "bit_offset")
         .agg(F.min(F.struct("event_ms", "user_id")).alias("first"))
-        .select(window_col, offset_col, F.col("first.event_ms").alias("event_ms"), F.col("first.user_id").alias("user_id"))
+        .select(window_col, "bit_offset", F.col("first.event_ms").alias("event_ms"), F.col("first.user_id").alias("user_id"))
     )
 
 
-def running_counts(views: DataFrame, window_col: str = "window_end_ms", offset_col: str = "bit_offset") -> DataFrame:
+def bitmap_distinct(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms", out_col: str = "uv") -> DataFrame:
+    """Distinct bits set per window: ``window_col, out_col``."""
+    # No null filter on the offset: a filter on grouping columns would be pushed below the
+    # first aggregate and hash every view instead of every (window, user).
+    users = views.select(window_col, "user_id").distinct()
+    bits = users.select(window_col, offset(F.col("user_id")).alias("bit_offset")).distinct()
+    return bits.groupBy(window_col).agg(F.count(F.lit(1)).alias(out_col))
+
+
+def running_counts(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
     """One row per new view: ``window_col, uv, user_id, event_ms``; uv runs 1..k per window."""
-    firsts = first_sightings(views, window_col, offset_col)
+    firsts = first_sightings(views, offset, window_col)
     return number_within_groups(firsts, window_col, ["event_ms", "user_id"], "uv").select(
         window_col, "uv", "user_id", "event_ms"
     )
 
 
-def repeat_views(views: DataFrame, window_col: str = "window_end_ms", offset_col: str = "bit_offset") -> DataFrame:
+def repeat_views(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
     """One row per repeat view: ``window_col, user_id, tag`` with tag ``duplicated``.
 
-    A repeat is every view of a (window, offset) except the first one, including the first
-    view of a user whose bit another user set earlier.
+    A repeat is every view of a (window, bit) except the first one, including the first
+    view of a user whose bit another user set earlier. Views are pre-counted per (window,
+    user, event time); a user has one bit, so those three columns identify a first sighting.
     """
-    counted = views.groupBy(window_col, offset_col, "user_id", "event_ms").agg(F.count(F.lit(1)).alias("views"))
-    firsts = first_sightings(views, window_col, offset_col).withColumn("is_first", F.lit(1))
-    joined = counted.join(firsts, [window_col, offset_col, "user_id", "event_ms"], "left")
+    counted = views.groupBy(window_col, "user_id", "event_ms").agg(F.count(F.lit(1)).alias("views"))
+    firsts = first_sightings(views, offset, window_col).select(window_col, "user_id", "event_ms").withColumn(
+        "is_first", F.lit(1)
+    )
+    joined = counted.join(firsts, [window_col, "user_id", "event_ms"], "left")
     repeats = joined.select(
         window_col, "user_id", (F.col("views") - F.coalesce(F.col("is_first"), F.lit(0))).alias("n")
     ).where(F.col("n") > 0)
@@ -72,8 +95,8 @@ def repeat_views(views: DataFrame, window_col: str = "window_end_ms", offset_col
     )
 
 
-def lost_visitors(views: DataFrame, window_col: str = "window_end_ms", offset_col: str = "bit_offset") -> DataFrame:
-    """Users who viewed in a window but never set a bit there: ``window_col, user_id, offset_col``."""
-    seen = views.select(window_col, "user_id", offset_col).distinct()
-    winners = first_sightings(views, window_col, offset_col).select(window_col, "user_id")
+def lost_visitors(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
+    """Users who viewed in a window but never set a bit there: ``window_col, user_id, bit_offset``."""
+    seen = views.select(window_col, "user_id").distinct().withColumn("bit_offset", offset(F.col("user_id")))
+    winners = first_sightings(views, offset, window_col).select(window_col, "user_id")
     return seen.join(winners, [window_col, "user_id"], "left_anti")

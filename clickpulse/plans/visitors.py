@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 from clickpulse.functions.hashing import DEFAULT_BITS, DEFAULT_SEED, bit_offset
 from clickpulse.functions.time import MS_PER_HOUR, tumbling_end_ms, utc_date_text
 from clickpulse.operators.approx import distinct_sketch, heavy_hitters, sketch_estimate
-from clickpulse.operators.visitors import distinct_per_window, lost_visitors, repeat_views, running_counts
+from clickpulse.operators.visitors import bitmap_distinct, lost_visitors, repeat_views, running_counts
 from clickpulse.plans.behavior import hourly_views, views
 from clickpulse.sources.tables import visitor_count_store
 
 SMALL_BITS = 64
 
 
-def bitmap_views(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Hourly views with the viewer's ``bit_offset``."""
-    return hourly_views(spark, data_dir).withColumn("bit_offset", bit_offset(F.col("user_id"), bits, seed))
+def offset_of(bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED):
+    """The bit-offset function for a bitmap of ``bits`` bits and multiplier ``seed``."""
+    return lambda user_id: bit_offset(user_id, bits, seed)
+
+
+def bitmap_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly views: ``window_end_ms, user_id, event_ms``."""
+    return hourly_views(spark, data_dir).select("window_end_ms", "user_id", "event_ms")
 
 
 def visitor_bit_offsets(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -33,7 +38,7 @@ def visitor_bit_offsets(spark: SparkSession, data_dir: str, bits: int = DEFAULT_
 
 def bitmap_visitors(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS) -> DataFrame:
     """Distinct bit offsets among each hour's viewers: ``window_end_ms, uv``."""
-    return distinct_per_window(bitmap_views(spark, data_dir, bits), "window_end_ms", "bit_offset", "uv")
+    return bitmap_distinct(bitmap_views(spark, data_dir), offset_of(bits))
 
 
 def bitmap_visitors_small(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,28 +51,32 @@ def running_visitors(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BIT
 
     Views are taken per hour by event time, then user id; ``uv`` is the running count.
     """
-    counts = running_counts(bitmap_views(spark, data_dir, bits))
+    counts = running_counts(bitmap_views(spark, data_dir), offset_of(bits))
     return counts.select("window_end_ms", "uv", "user_id", F.timestamp_millis("event_ms").alias("event_time"))
 
 
 def repeat_visits(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS) -> DataFrame:
     """One row per view whose bit was already set in its hour: ``window_end_ms, user_id, tag``."""
-    return repeat_views(bitmap_views(spark, data_dir, bits))
+    return repeat_views(bitmap_views(spark, data_dir), offset_of(bits))
 
 
 def bitmap_lost_visitors(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS) -> DataFrame:
     """Viewers the bitmap misses in an hour: ``window_end_ms, user_id, bit_offset``."""
-    return lost_visitors(bitmap_views(spark, data_dir, bits))
+    return lost_visitors(bitmap_views(spark, data_dir), offset_of(bits))
 
 
 def visitor_metrics_hourly(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS) -> DataFrame:
     """Per hour: views, exact visitors, bitmap visitors and repeats side by side.
 
     Three plain aggregates (per user, per bit, per hour) instead of distinct aggregates, so
-    the plan has no row expansion and every step combines before it shuffles.
+    the plan has no row expansion, every step combines before it shuffles, and the bit
+    offset is computed once per (hour, user).
     """
-    per_user = bitmap_views(spark, data_dir, bits).groupBy("window_end_ms", "bit_offset", "user_id").agg(
-        F.count(F.lit(1)).alias("n")
+    per_user = (
+        bitmap_views(spark, data_dir)
+        .groupBy("window_end_ms", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bit_offset", bit_offset(F.col("user_id"), bits))
     )
     per_bit = per_user.groupBy("window_end_ms", "bit_offset").agg(
         F.sum("n").alias("views"), F.count(F.lit(1)).alias("users")

@@ -35,6 +35,7 @@ from clickpulse.plans.behavior import VIEW
 from clickpulse.plans.visitors import latest_stored_counts
 from clickpulse.streaming.jobs import counted_only
 from clickpulse.streaming.sinks import read_batches_with_id, write_batch
+from clickpulse.udf_shipping import ship_by_value
 
 DEFAULT_BUCKET_BITS = 16
 FLAGGED_SCHEMA = "window_end_ms bigint, event_ms bigint, user_id bigint, is_new boolean"
@@ -90,6 +91,7 @@ def flagged_views_stream(lines: DataFrame, bits: int = DEFAULT_BITS, bucket_bits
         "user_id",
         bit_offset(F.col("user_id"), bits).alias("bit_offset"),
     ).withColumn("bucket", F.shiftright(F.col("bit_offset"), bucket_bits))
+    ship_by_value()
     return views.groupBy("window_end_ms", "bucket").applyInPandasWithState(
         _flag_views(bucket_bits),
         outputStructType=FLAGGED_SCHEMA,
