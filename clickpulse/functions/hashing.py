@@ -26,6 +26,11 @@ def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
+def _long_array(values) -> Column:
+    """A constant BIGINT array, written as one SQL literal (one call, folded at planning)."""
+    return F.expr("array(" + ", ".join(f"{int(v)}L" for v in values) + ")")
+
+
 def bit_offset(user_id: Column, bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED) -> Column:
     """Offset of a user in a ``bits``-bit bitmap: a polynomial string hash of the id's text.
 
@@ -46,11 +51,12 @@ def bit_offset(user_id: Column, bits: int = DEFAULT_BITS, seed: int = DEFAULT_SE
     u = user_id.cast("bigint")
     magnitude = F.abs(F.when(u != F.lit(_MIN_LONG), u))
     # Digit part of a three-digit group (as if zero-padded): sum of digit * seed^i.
-    group_table = F.array(*[_long(sum(int(ch) * pow(seed, i, bits) for i, ch in enumerate(reversed(f"{g:03d}"))) % bits)
-                            for g in range(1000)])
+    group_table = _long_array(
+        sum(int(ch) * pow(seed, i, bits) for i, ch in enumerate(reversed(f"{g:03d}"))) % bits for g in range(1000)
+    )
     # Character-code base of n digits: sum of 48 * seed^j for j < n; and the sign term.
-    base_table = F.array(*[_long(sum(48 * pow(seed, j, bits) for j in range(n)) % bits) for n in range(_MAX_DIGITS + 2)])
-    sign_table = F.array(*[_long(45 * pow(seed, n, bits) % bits) for n in range(_MAX_DIGITS + 2)])
+    base_table = _long_array(sum(48 * pow(seed, j, bits) for j in range(n)) % bits for n in range(_MAX_DIGITS + 2))
+    sign_table = _long_array(45 * pow(seed, n, bits) % bits for n in range(_MAX_DIGITS + 2))
     n_digits = F.length(magnitude.cast("string"))
     h = F.element_at(base_table, n_digits + 1)
     for k in range(7):
