@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.time import MS_PER_HOUR, floor_div, tumbling_end_ms, utc_date
 from clickpulse.operators.parse import parse_access_log
+from clickpulse.operators.sequence import running_max_before
 from clickpulse.operators.ranking import URL_REPORT_BOTTOM, URL_REPORT_HEADING, URL_REPORT_LINE, URL_REPORT_TOP, ranking_report, top_n
 from clickpulse.operators.windows import sliding_counts, tumbling_counts
 from clickpulse.sources.tables import access_log_records
@@ -201,3 +202,25 @@ def publish_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages the access-log loader writes: one keyless message per record."""
     return topic_messages(access_log_records(spark, data_dir), ACCESS_LOG_TOPIC)
 
+
+
+def late_requests(spark: SparkSession, data_dir: str, block_ids: int = 1 << 20) -> DataFrame:
+    """Valid requests whose event time is behind the latest valid event time of earlier records.
+
+    Records are taken in ``record_id`` order (the order of consumption); ``seen`` is the
+    largest event time among valid records with a smaller id. These are the requests the
+    windowed URL jobs drop or count late. Returns ``record_id, line, event_time, seen,
+    lateness_ms``. The running maximum is scanned in parallel over blocks of ids.
+    """
+    parsed = parsed_records(spark, data_dir).select("record_id", "line", "valid", "event_ms", "event_time")
+    scanned = running_max_before(
+        parsed, ["record_id"], "event_ms", "seen_ms", block_rows=block_ids, position_col="record_id"
+    )
+    late = scanned.where(F.col("valid") & (F.col("event_ms") < F.col("seen_ms")))
+    return late.select(
+        "record_id",
+        "line",
+        "event_time",
+        F.timestamp_millis(F.col("seen_ms")).alias("seen"),
+        (F.col("seen_ms") - F.col("event_ms")).alias("lateness_ms"),
+    )

@@ -127,3 +127,15 @@ FROM parsed JOIN firsts USING (record_id) GROUP BY topic_partition
 PUBLISH_ACCESS_LOG_SQL = """
 SELECT 'urlTopN' AS topic, CAST(NULL AS VARCHAR) AS msg_key, line AS value FROM access_log_records
 """
+
+# The latest valid event time before each record, in record_id order.
+LATE_REQUESTS_SQL = ACCESS_PARSE_CTE + """
+, scanned AS (
+  SELECT p.record_id, p.line, p.valid, p.ts AS event_time, epoch_ms(p.ts) AS event_ms,
+         max(CASE WHEN p.valid THEN epoch_ms(p.ts) END) OVER (ORDER BY p.record_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_ms
+  FROM parsed p
+)
+SELECT record_id, line, event_time, make_timestamp(seen_ms * 1000) AS seen, seen_ms - event_ms AS lateness_ms
+FROM scanned WHERE valid AND event_ms < seen_ms
+"""
