@@ -50,6 +50,11 @@ def _flag_views(bucket_bits: int):
             state.remove()
             return
         window_end_ms = int(key[0])
+        if window_end_ms <= state.getCurrentWatermarkMs():
+            # The hour closed in an earlier batch: its views are dropped, as late rows.
+            for _ in batches:
+                pass
+            return
         bitmap = (
             np.frombuffer(state.get[0], dtype=np.uint8).copy() if state.exists else np.zeros(n_bytes, dtype=np.uint8)
         )
