@@ -11,8 +11,8 @@ the watermark is put on the hour's end with one hour of delay: it passes an hour
 exactly when the event time does, and rows of open hours are kept.
 
 New views are numbered per hour in ``foreachBatch`` (event time, then user id), continuing
-from the running totals of earlier batches, which are kept per batch id so that a retried
-batch neither skips nor recounts a view.
+from the running totals of earlier batches; the totals record the batch that wrote them,
+so that a retried batch neither skips nor recounts a view.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +35,7 @@ from clickpulse.operators.visitors import REPEAT_TAG
 from clickpulse.plans.behavior import VIEW
 from clickpulse.plans.visitors import latest_stored_counts
 from clickpulse.streaming.jobs import counted_only
-from clickpulse.streaming.sinks import read_batches_with_id, write_batch
+from clickpulse.streaming.sinks import write_batch
 from clickpulse.udf_shipping import ship_by_value
 
 DEFAULT_BUCKET_BITS = 16
@@ -113,7 +114,13 @@ def seed_count_table(spark: SparkSession, store: DataFrame, table: str) -> None:
 
 
 def running_counts_handler(out_dir: str, count_table: str | None = None):
-    """``foreachBatch`` handler: number new views, write repeats, update the count tables."""
+    """``foreachBatch`` handler: number new views, write repeats, update the count tables.
+
+    Running totals live in ``<out_dir>/totals``, one partition per hour holding the count,
+    the batch that wrote it and the count before that batch. A batch reads only the hours
+    it touches (a handful), continues their numbering, and rewrites only those partitions;
+    a retried batch finds its own earlier write and starts again from the count before it.
+    """
     running = f"{out_dir}/running"
     repeats = f"{out_dir}/repeats"
     totals = f"{out_dir}/totals"
@@ -126,32 +133,41 @@ def running_counts_handler(out_dir: str, count_table: str | None = None):
             repeats,
             batch_id,
         )
-        earlier = (
-            read_batches_with_id(spark, totals, "window_end_ms bigint, uv bigint")
-            .where(F.col("batch_id") < batch_id)
-            .groupBy("window_end_ms")
-            .agg(F.max("uv").alias("base"))
-        )
         new = batch.where(F.col("is_new")).select("window_end_ms", "event_ms", "user_id")
+        touched = [row[0] for row in new.select("window_end_ms").distinct().collect()]
+        if not touched:
+            batch.unpersist()
+            return
+        try:
+            stored = spark.read.option("basePath", totals).parquet(
+                f"{totals}/window_end_ms={{{','.join(str(w) for w in touched)}}}"
+            )
+            bases = stored.select(
+                "window_end_ms",
+                F.when(F.col("batch_id") == F.lit(batch_id), F.col("uv_before")).otherwise(F.col("uv")).alias("base"),
+            )
+        except AnalysisException:
+            bases = spark.createDataFrame([], "window_end_ms bigint, base bigint")
         numbered = number_within_groups(new, "window_end_ms", ["event_ms", "user_id"], "k")
-        counted = numbered.join(earlier, "window_end_ms", "left").select(
+        counted = numbered.join(bases, "window_end_ms", "left").select(
             "window_end_ms", (F.coalesce(F.col("base"), F.lit(0)) + F.col("k")).alias("uv"), "user_id"
         )
         write_batch(counted, running, batch_id)
-        new_totals = (
-            read_batches_with_id(spark, running, "window_end_ms bigint, uv bigint, user_id bigint")
-            .where(F.col("batch_id") == batch_id)
-            .groupBy("window_end_ms")
-            .agg(F.max("uv").alias("uv"))
-        )
-        write_batch(new_totals, totals, batch_id)
         batch.unpersist()
+        # Read back what was written, so the totals do not depend on the partitions they replace.
+        written = spark.read.parquet(f"{running}/batch_id={batch_id}")
+        new_totals = written.groupBy("window_end_ms").agg(
+            F.max("uv").alias("uv"), (F.min("uv") - 1).alias("uv_before")
+        ).select("uv", F.lit(batch_id).cast("bigint").alias("batch_id"), "uv_before", "window_end_ms")
+        new_totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "window_end_ms"
+        ).parquet(totals)
         if count_table:
-            touched = read_batches_with_id(spark, totals, "window_end_ms bigint, uv bigint").where(
-                F.col("batch_id") == batch_id
+            touched_counts = spark.read.option("basePath", totals).parquet(
+                f"{totals}/window_end_ms={{{','.join(str(w) for w in touched)}}}"
             )
-            touched.select(
-                "uv", F.current_timestamp().alias("updated_at"), F.lit(batch_id).cast("bigint").alias("batch_id"), "window_end_ms"
+            touched_counts.select(
+                "uv", F.current_timestamp().alias("updated_at"), "batch_id", "window_end_ms"
             ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_end_ms").parquet(
                 count_table
             )
