@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clickpulse.functions.time import MS_PER_HOUR, session_is_utc, tumbling_end_ms, utc_date, utc_text
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.windows import sliding_counts, window_start_ms
-from clickpulse.sources.tables import marketing_events
+from clickpulse.operators.sequence import running_max_before
+from clickpulse.sources.tables import marketing_events, with_table_order
 
 CHANNEL_SIZE_MS = 3_600_000
 CHANNEL_SLIDE_MS = 5_000
@@ -130,3 +131,25 @@ def marketing_event_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("other_behavior"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeats"),
     )
+
+
+def late_marketing_events(spark: SparkSession, data_dir: str, block_rows: int = 1 << 20) -> DataFrame:
+    """Events whose time is behind the latest event time of the rows before them in table order.
+
+    Every row counts towards ``seen`` (an uninstall or a row without channel too, as they
+    all move the channel stream's event time). Returns ``user_id, behavior, channel,
+    event_time, seen, lateness_ms``; the running maximum is scanned in parallel blocks.
+    """
+    ordered = with_table_order(marketing_events(spark, data_dir)).withColumn(
+        "event_ms", F.unix_millis(F.col("event_time"))
+    )
+    scanned = running_max_before(ordered, ["src_file", "src_row"], "event_ms", "seen_ms", block_rows, "src_row")
+    late = scanned.where(F.col("event_ms") < F.col("seen_ms"))
+    return late.select(
+        "user_id",
+        "behavior",
+        "channel",
+        "event_time",
+        F.timestamp_millis(F.col("seen_ms")).alias("seen"),
+        (F.col("seen_ms") - F.col("event_ms")).alias("lateness_ms"),
+    )
