@@ -29,8 +29,9 @@ BAND_ROWS = 5
 MISS_CHANCE = 1e-6
 # Bands compared first; most groups are complete after them, and later bands skip those.
 FIRST_BANDS = 4
-# Documents of a bucket compared at once: two blocks of this many.
-BLOCK_DOCS = 128
+# A bucket with more documents or shingles is compared in blocks, two at a time.
+BLOCK_DOCS = 512
+BLOCK_SHINGLES = 1 << 21
 
 
 def band_count(percent: int, rows: int = BAND_ROWS, miss: float = MISS_CHANCE) -> int:
@@ -159,12 +160,16 @@ def _exact_links(percent: int):
 
 def _compare_buckets(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents that share a bucket and are not yet in one component."""
-    members = buckets.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    members = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_buckets = (
         members.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("docs"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(
+            F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+        )
         .where(F.col("low") < F.col("high"))
-        .select("bucket", F.ceil(F.col("docs") / BLOCK_DOCS).cast("int").alias("blocks"))
+        .select("bucket", F.ceil("blocks").cast("int").alias("blocks"))
     )
     # A bucket of several blocks is compared block against block, each pair in its own group.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -199,10 +204,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     nodes = saved(
         rows.where("n_shingles > 0")
         .groupBy("print_a", "print_b")
-        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    entries = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     crowded = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("bucket")
     entries = saved(entries.join(crowded, "bucket"))
     wanted = entries.select("node").distinct().join(nodes.select("node", "id", "print_a"), "node")
@@ -213,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     for first, last in ((0, FIRST_BANDS), (FIRST_BANDS, bands)):
         if first < last:
             found = _compare_buckets(
-                entries.where(F.col("band").between(first, last - 1)).select("bucket", "node"), labels, sets, percent
+                entries.where(F.col("band").between(first, last - 1)).select("bucket", "node", "n_shingles"), labels, sets, percent
             )
             links = found if links is None else links.unionByName(found)
             labels = connected_components(links)

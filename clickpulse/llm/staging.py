@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,24 +15,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written once to the cluster's shared checkpoint folder and read from there.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables, which a cluster names in ``spark.checkpoint.dir``.
 
-    Later steps then survive the loss of an executor without running the steps before. A
-    cluster names the folder in ``spark.checkpoint.dir``; only a local session may go
-    without, and gets a temporary folder.
+    Only a local session may go without that setting, and gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if not context.master.startswith("local[") and context.master != "local":
                 raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
             folder = tempfile.mkdtemp(prefix="clickpulse-checkpoints-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Later steps survive the loss of an executor without running the steps before.
+    """
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def saved_table(df: DataFrame) -> DataFrame:
+    """Like :func:`saved`, as Parquet, so that Spark knows the table's size when it plans joins."""
+    path = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Split batches that are sorted by integer ``keys`` into one table per key value.
 
