@@ -31,6 +31,8 @@ MATCH_BYTES = 400
 ANCHOR_BYTES = 100
 # Suffixes sorted at once by a task.
 RUN_SUFFIXES = 50_000
+# Suffixes merged at once, about: the number of ranges follows from it.
+RANGE_SUFFIXES = 20_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -224,17 +226,19 @@ def repeated_spans(docs: DataFrame, match_bytes: int = MATCH_BYTES, anchor_bytes
             _list_anchors(match_bytes, anchor_bytes), "text_hash bigint, n_bytes int, gram bigint, place int, low int, high int"
         )
     )
-    repeated = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("gram")
+    repeated = saved_table(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"))
+    suffixes = repeated.agg(F.sum("uses")).first()[0] or 0
+    range_bits = (suffixes // RANGE_SUFFIXES).bit_length()
     by_text = (
-        anchors.join(repeated, "gram")
+        anchors.join(repeated.select("gram"), "gram")
         .distinct()
         .groupBy(*TEXT_KEY)
         .agg(F.collect_list(F.struct("place", "low", "high", "gram")).alias("anchors"))
     )
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = (2 * partitions - 1).bit_length()
     runs = texts.join(by_text, TEXT_KEY).select("text", *TEXT_KEY, "anchors").mapInArrow(_sort_suffixes(match_bytes, range_bits), _RUN_SCHEMA)
-    spans = map_sorted_groups(runs, ["range"], _merge_range(match_bytes), "text_hash bigint, n_bytes int, start int, end int")
+    spans = map_sorted_groups(
+        runs, ["range"], _merge_range(match_bytes), "text_hash bigint, n_bytes int, start int, end int", partitions=1 << range_bits
+    )
     return spans.distinct().groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 

@@ -73,11 +73,14 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.Table.from_batches(parts)
 
 
-def map_sorted_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:
+def map_sorted_groups(
+    df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.RecordBatch | None], schema: str, partitions: int | None = None
+) -> DataFrame:
     """Apply ``function`` to the rows of each key, with the key's rows in one Arrow table.
 
     Like a grouped map, but many small groups share a batch. Keep groups bounded: split
-    large ones with a further key column first.
+    large ones with a further key column first. ``partitions`` fixes how many tasks share
+    the groups, for rows so large that a task must not get many.
     """
 
     def run(batches):
@@ -86,4 +89,4 @@ def map_sorted_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Tab
             if out is not None and out.num_rows:
                 yield out
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return df.repartition(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
