@@ -85,8 +85,8 @@ def _sketch(width: int, bands: int):
                     np.arange(len(counts) + 1, dtype=np.int32) * bands, pa.array(hashes.ravel().view(np.int64))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(counts)), pa.array(counts), *(pa.array(p.view(np.int64)) for p in prints), lists],
-                    names=["id", "n_shingles", "print_a", "print_b", "bands"],
+                    [*(batch.column(i).slice(row, len(counts)) for i in (0, 2)), pa.array(counts), *(pa.array(p.view(np.int64)) for p in prints), lists],
+                    names=["id", "row_hash", "n_shingles", "print_a", "print_b", "bands"],
                 )
 
     return run
@@ -183,23 +183,16 @@ def _compare_buckets(buckets: DataFrame, labels: DataFrame, sets: DataFrame, per
     )
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents whose sets of ``width``-word shingles have Jaccard ``percent`` / 100 or more.
+def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row_hash"))
 
-    Returns one row per input row: ``id_col``, ``n_shingles`` (set size), ``component_id``
-    (the smallest id reachable over links) and ``kept`` (the id is the component's smallest).
 
-    Texts of fewer than ``width`` words count as one shingle. Null and empty texts have no
-    shingles and are linked with nothing. Rows with equal sets are one node of the graph, so
-    thousands of copies cost as much as one. Rows that share an id are separate documents;
-    a null id is smaller than none and larger than none: its group's component is the
-    smallest non-null id, or null in a group without one, which is then kept.
-    """
+def _grouped_rows(source: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows of ``id`` and ``text`` with ``n_shingles``, ``component`` (null without shingles) and ``component_id``."""
     ship_by_value()
-    source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     bands = band_count(percent)
     rows = saved(
-        source.mapInArrow(_sketch(width, bands), "id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>")
+        source.mapInArrow(_sketch(width, bands), "id bigint, row_hash bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>")
     )
     nodes = saved(
         rows.where("n_shingles > 0")
@@ -225,21 +218,43 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
             links = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
     grouped = nodes.join(labels, "node", "left").select("print_a", "print_b", "id", F.coalesce("component", "node").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    by_set = grouped.join(smallest, "component").select("print_a", "print_b", "component_id", F.lit(True).alias("has_set"))
-    joined = rows.drop("bands").join(by_set, ["print_a", "print_b"], "left")
-    component = F.when(F.col("has_set") & (F.col("n_shingles") > 0), F.col("component_id")).otherwise(F.col("id"))
+    by_set = grouped.join(smallest, "component").select("print_a", "print_b", "component", "component_id")
+    # Rows without shingles have no fingerprint and join nothing.
+    own = F.when(F.col("n_shingles") > 0, F.col("print_a")).alias("print_a")
+    joined = rows.select("id", "row_hash", "n_shingles", own, "print_b").join(by_set, ["print_a", "print_b"], "left")
     return joined.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        "id", "row_hash", "n_shingles", "component", F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group documents whose sets of ``width``-word shingles have Jaccard ``percent`` / 100 or more.
+
+    Returns one row per input row: ``id_col``, ``n_shingles`` (set size), ``component_id``
+    (the smallest id reachable over links) and ``kept`` (the id is the component's smallest).
+
+    Texts of fewer than ``width`` words count as one shingle. Null and empty texts have no
+    shingles and are linked with nothing. Rows with equal sets are one node of the graph, so
+    thousands of copies cost as much as one. Rows that share an id are separate documents;
+    a null id is smaller than none and larger than none: its group's component is the
+    smallest non-null id, or null in a group without one, which is then kept.
+    """
+    source = _source(docs, id_col, text_col)
+    grouped = _grouped_rows(source, width, percent)
+    return grouped.select(
+        F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest ``doc_id``.
 
-    Documents without words are all kept. Of rows that repeat a kept id, one stays.
+    Documents without words are all kept. Of equal rows one stays.
     """
-    kept = near_duplicate_groups(docs, width, percent).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = _grouped_rows(_source(docs, "doc_id", "text"), width, percent).where(F.col("id").eqNullSafe(F.col("component_id")))
+    kept = rows.withColumn("slot", F.coalesce("component", "row_hash")).groupBy("slot", F.isnull("component")).agg(F.min("row_hash").alias("row_hash"))
+    hashed = docs.withColumn("_row_hash", F.xxhash64("doc_id", "text"))
+    return hashed.join(kept, F.col("_row_hash") == F.col("row_hash"), "left_semi").dropDuplicates(["_row_hash"]).drop("_row_hash")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

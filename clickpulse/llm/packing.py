@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.staging import read_table, saved
+from clickpulse.llm.staging import read_table, saved_table
 from clickpulse.llm.tokens import default_tokenizer_path, load_encoder
 from clickpulse.udf_shipping import ship_by_value
 
@@ -129,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_T
     """
     ship_by_value()
     schema = PIECE_SCHEMA + (", ids array<int>" if with_ids else "")
-    pieces = saved(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_cut(tokenizer_path, max_tokens, with_ids), schema))
+    pieces = saved_table(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_cut(tokenizer_path, max_tokens, with_ids), schema))
     # At most max_tokens rows, and patterns in proportion to them, whatever the corpus size.
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     slots = docs.sparkSession.createDataFrame(
