@@ -17,7 +17,7 @@ from clickpulse.functions.text import field, java_trim, strict_int, strict_long
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 # Exact shape of an access-log time token: dd/MM/yyyy:HH:mm:ss, ASCII digits only.
-LOG_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 BEHAVIOR_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "event_time"]
 ACCESS_COLUMNS = ["ip", "user_id", "event_time", "method", "url"]
@@ -31,8 +31,9 @@ def parse_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
     integer; later fields are ignored. Trimming removes characters up to U+0020.
 
     Adds: ``user_id``, ``item_id``, ``category_id``, ``behavior`` (trimmed field 4),
-    ``behavior_raw`` (field 4 as written), ``event_ms`` (field 5 read as epoch seconds, in
-    milliseconds), ``event_time`` and ``valid``. Input columns are kept.
+    ``behavior_raw`` (field 4 as written), ``event_s`` (field 5, epoch seconds), ``event_ms``
+    and ``event_time`` (the same instant, null beyond what a timestamp holds) and ``valid``.
+    Input columns are kept.
     """
     # At most six parts: five fields and the unsplit rest, so long trailing fields cost
     # one substring instead of many.
@@ -54,12 +55,14 @@ def parse_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
         & F.col("_user").isNotNull()
         & F.col("_item").isNotNull()
         & F.col("_category").isNotNull()
-        & F.col("_seconds").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS),
+        & F.col("_seconds").isNotNull(),
         F.lit(False),
     )
     checked = fields.withColumn("valid", valid)
     ok = F.col("valid")
-    event_ms = F.when(ok, F.col("_seconds") * F.lit(1000))
+    # A valid line can carry any 64-bit number; beyond a timestamp's range it has no instant.
+    dated = ok & F.col("_seconds").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    event_ms = F.when(dated, F.col("_seconds") * F.lit(1000))
     return checked.select(
         *lines.columns,
         F.when(ok, F.col("_user")).alias("user_id"),
@@ -67,6 +70,7 @@ def parse_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.when(ok, F.col("_category")).alias("category_id"),
         F.when(ok, java_trim(F.col("_behavior"))).alias("behavior"),
         F.when(ok, F.col("_behavior")).alias("behavior_raw"),
+        F.when(ok, F.col("_seconds")).alias("event_s"),
         event_ms.alias("event_ms"),
         F.timestamp_millis(event_ms).alias("event_time"),
         ok,

@@ -10,40 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.functions.time import floor_div
 
-def number_within_groups(
-    df: DataFrame,
-    group_col: str,
-    order_cols: list[str],
-    out_col: str,
-    partitions: int | None = None,
-) -> DataFrame:
+
+def number_within_groups(df: DataFrame, group_col: str, order_cols: list[str], out_col: str, block_size: int) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... within each group in ``order_cols`` order.
 
-    ``(group_col, *order_cols)`` must be unique. Rows are range-partitioned on that key
-    (sampled bounds split a large group over many tasks) and sorted within each partition;
-    a row's number is its position in the partition plus the number of rows of its group in
-    earlier partitions. The per-partition summary has at most partitions + groups rows.
+    The first order column is an integer (a time, say) and is cut into blocks of
+    ``block_size``. Rows are numbered within their block, and a row's number adds the rows of
+    the group's earlier blocks. Blocks depend on a row's own values alone, so the numbers are
+    right however Spark partitions, reads or repeats either side. No task sees more than one
+    block of one group; ``(group_col, *order_cols)`` should be unique.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = [group_col, *order_cols]
-    ranged = (
-        df.repartitionByRange(n_parts, *key)
-        .sortWithinPartitions(*key)
-        .withColumn("_part", F.spark_partition_id())
-        # The id is partition << 33 plus the row's position in the sorted partition.
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
-    )
-    summary = ranged.groupBy("_part", group_col).agg(
-        F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_rows")
-    )
-    earlier = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    return ranged.join(summary.select("_part", group_col, "_first_pos", "_before"), ["_part", group_col]).select(
-        *df.columns,
-        (F.col("_pos") - F.col("_first_pos") + F.col("_before") + 1).alias(out_col),
+    blocked = df.withColumn("_block", floor_div(F.col(order_cols[0]), block_size))
+    earlier = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        blocked.groupBy(group_col, "_block")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select(group_col, "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     )
+    inside = Window.partitionBy(group_col, "_block").orderBy(*order_cols)
+    numbered = blocked.withColumn("_place", F.row_number().over(inside)).join(before, [group_col, "_block"])
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_place")).alias(out_col))
 
 
 def running_max_before(
@@ -51,22 +39,18 @@ def running_max_before(
     order_cols: list[str],
     value_col: str,
     out_col: str,
+    position_col: str,
     block_rows: int = 1 << 20,
-    position_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the largest non-null ``value_col`` of all rows strictly before each row.
 
-    The order is ``order_cols`` (for example source file and row index). With
-    ``position_col`` naming a dense integer position inside the first order column (the row
-    index within a file), blocks of ``block_rows`` consecutive rows are scanned in parallel:
+    The order is ``order_cols`` (for example source file and row index), of which
+    ``position_col`` is an integer position (the row index within a file). Blocks of ``block_rows`` consecutive rows are scanned in parallel:
     a per-block maximum, a prefix maximum over the small block table, then a windowed
     running maximum inside each block.
     """
-    if position_col is None:
-        order = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out_col, F.max(value_col).over(order))
     outer = [c for c in order_cols if c != position_col]
-    blocked = df.withColumn("_block", F.floor(F.col(position_col) / F.lit(block_rows)).cast("bigint"))
+    blocked = df.withColumn("_block", floor_div(F.col(position_col), block_rows))
     block_key = [*outer, "_block"]
     per_block = blocked.groupBy(*block_key).agg(F.max(value_col).alias("_block_max"))
     prior_blocks = Window.orderBy(*block_key).rowsBetween(Window.unboundedPreceding, -1)

@@ -10,21 +10,25 @@ All plans aggregate before they shuffle, and none gathers a window or a user in
 * distinct counts are two-level aggregates (per window and value, then per window);
 * offsets are computed once per (window, user), after the first aggregate;
 * the first view per (window, offset) is a ``min`` aggregate;
-* repeats come from views pre-counted per (window, user, time), joined with the first
-  sightings on all three columns, so a very active user is a few rows per second;
-* the running count numbers first sightings per window with a range-partitioned sort.
+* repeats and lost users come from one row per (window, user), ranked within its bit;
+* the running count numbers first sightings in blocks of event time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.functions.time import floor_div
 from clickpulse.operators.sequence import number_within_groups
 
 REPEAT_TAG = "duplicated"
+# Event time numbered by one task when first sightings are counted.
+NUMBERING_BLOCK_MS = 10_000
+# Equal repeat rows written out at once.
+COPIES_AT_ONCE = 10_000
 
 
 def distinct_per_window(df: DataFrame, window_col: str, value_col: str, out_col: str = "uv") -> DataFrame:
@@ -70,33 +74,60 @@ def bitmap_distinct(views: DataFrame, offset: OffsetFn, window_col: str = "windo
 def running_counts(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
     """One row per new view: ``window_col, uv, user_id, event_ms``; uv runs 1..k per window."""
     firsts = first_sightings(views, offset, window_col)
-    return number_within_groups(firsts, window_col, ["event_ms", "user_id"], "uv").select(
+    return number_within_groups(firsts, window_col, ["event_ms", "user_id"], "uv", NUMBERING_BLOCK_MS).select(
         window_col, "uv", "user_id", "event_ms"
     )
 
 
+def _users_by_bit(views: DataFrame, offset: OffsetFn, window_col: str) -> DataFrame:
+    """Each (window, user) with its views and ``place`` among the users of its bit.
+
+    The user at place 1 set the bit; all others of the bit came later.
+    """
+    users = views.groupBy(window_col, "user_id").agg(F.min("event_ms").alias("event_ms"), F.count(F.lit(1)).alias("views"))
+    order = Window.partitionBy(window_col, "bit_offset").orderBy("event_ms", "user_id")
+    return users.withColumn("bit_offset", offset(F.col("user_id"))).withColumn("place", F.row_number().over(order))
+
+
+def _copies(count: Column) -> Column:
+    """Array of the sizes of the pieces in which ``count`` equal rows are written out."""
+    pieces = F.sequence(F.lit(0).cast("bigint"), floor_div(count - 1, COPIES_AT_ONCE))
+    return F.transform(pieces, lambda i: F.least(count - i * COPIES_AT_ONCE, F.lit(COPIES_AT_ONCE).cast("bigint")))
+
+
+def _repeated(df: DataFrame, count: Column) -> DataFrame:
+    """Each row of ``df`` as often as ``count`` (at least 1) says, written out in bounded pieces."""
+    pieces = df.withColumn("_piece", F.explode(_copies(count)))
+    return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_piece").cast("int")))).drop("_piece", "_copy")
+
+
 def repeat_views(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
     """One row per repeat view: ``window_col, user_id, tag`` with tag ``duplicated``.
 
     A repeat is every view of a (window, bit) except the first one, including the first
-    view of a user whose bit another user set earlier. Views are pre-counted per (window,
-    user, event time); a user has one bit, so those three columns identify a first sighting.
+    view of a user whose bit another user set earlier: all views of a user, less one if the
+    user set the bit.
     """
-    counted = views.groupBy(window_col, "user_id", "event_ms").agg(F.count(F.lit(1)).alias("views"))
-    firsts = first_sightings(views, offset, window_col).select(window_col, "user_id", "event_ms").withColumn(
-        "is_first", F.lit(1)
-    )
-    joined = counted.join(firsts, [window_col, "user_id", "event_ms"], "left")
-    repeats = joined.select(
-        window_col, "user_id", (F.col("views") - F.coalesce(F.col("is_first"), F.lit(0))).alias("n")
-    ).where(F.col("n") > 0)
-    return repeats.select(
-        window_col, "user_id", F.explode(F.array_repeat(F.lit(REPEAT_TAG), F.col("n").cast("int"))).alias("tag")
+    users = _users_by_bit(views, offset, window_col)
+    repeats = users.withColumn("n", F.col("views") - (F.col("place") == 1).cast("int")).where(F.col("n") > 0)
+    return _repeated(repeats, F.col("n")).select(window_col, "user_id", F.lit(REPEAT_TAG).alias("tag"))
+
+
+def numbered_views(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
+    """One row per view: ``window_col, event_ms, user_id, uv, tag``.
+
+    A new view has its running count ``uv`` and no tag, a repeat the tag and no count.
+    """
+    counted = views.groupBy(window_col, "user_id", "event_ms").agg(F.count(F.lit(1)).alias("n"))
+    joined = counted.join(running_counts(views, offset, window_col), [window_col, "user_id", "event_ms"], "left")
+    repeats = joined.withColumn("n", F.col("n") - F.col("uv").isNotNull().cast("int")).where(F.col("n") > 0)
+    columns = [window_col, "event_ms", "user_id"]
+    new = joined.where(F.col("uv").isNotNull()).select(*columns, "uv", F.lit(None).cast("string").alias("tag"))
+    return new.unionByName(
+        _repeated(repeats, F.col("n")).select(*columns, F.lit(None).cast("bigint").alias("uv"), F.lit(REPEAT_TAG).alias("tag"))
     )
 
 
 def lost_visitors(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
     """Users who viewed in a window but never set a bit there: ``window_col, user_id, bit_offset``."""
-    seen = views.select(window_col, "user_id").distinct().withColumn("bit_offset", offset(F.col("user_id")))
-    winners = first_sightings(views, offset, window_col).select(window_col, "user_id")
-    return seen.join(winners, [window_col, "user_id"], "left_anti")
+    return _users_by_bit(views, offset, window_col).where(F.col("place") > 1).select(window_col, "user_id", "bit_offset")

@@ -62,9 +62,11 @@ def access_log_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """First delivery (smallest record_id) of each distinct line, columns unchanged."""
     firsts = access_log_records(spark, data_dir).groupBy("line").agg(
-        F.min(F.struct("record_id", "topic_partition", "broker_time")).alias("first")
+        F.min_by("topic_partition", "record_id").alias("topic_partition"),
+        F.min_by("broker_time", "record_id").alias("broker_time"),
+        F.min("record_id").alias("record_id"),
     )
-    return firsts.select("first.record_id", "first.topic_partition", "first.broker_time", "line")
+    return firsts.select("record_id", "topic_partition", "broker_time", "line")
 
 
 def url_window_counts(
@@ -181,12 +183,10 @@ def access_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("broker_time").alias("first_broker_time"),
         F.max("broker_time").alias("last_broker_time"),
     )
-    first_of_line = parsed.groupBy("line").agg(
-        F.min(F.struct("record_id", "topic_partition")).alias("first")
-    )
-    firsts = first_of_line.groupBy(F.col("first.topic_partition").alias("topic_partition")).agg(
-        F.count(F.lit(1)).alias("firsts")
+    first_of_line = access_log_records(spark, data_dir).groupBy("line").agg(
+        F.min_by("topic_partition", "record_id").alias("topic_partition")
     )
+    firsts = first_of_line.groupBy("topic_partition").agg(F.count(F.lit(1)).alias("firsts"))
     joined = per_partition.join(firsts, "topic_partition", "left")
     return joined.select(
         "topic_partition",
@@ -204,18 +204,43 @@ def publish_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def requests_with_seen(spark: SparkSession, data_dir: str, block_ids: int = 1 << 20) -> DataFrame:
+    """All records with ``seen_ms``: the latest valid event time among smaller record ids.
+
+    The running maximum is scanned in parallel over blocks of ids.
+    """
+    parsed = parsed_records(spark, data_dir).select("record_id", "line", "valid", "event_ms", "event_time")
+    return running_max_before(parsed, ["record_id"], "event_ms", "seen_ms", "record_id", block_ids)
+
+
+def url_lateness_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: requests, late ones and the largest lateness, to size the watermark delay.
+
+    Returns ``window_end_ms, requests, late_requests, max_lateness_ms``. A request is late
+    when an earlier record (smaller record_id) has a later event time.
+    """
+    late_by = F.greatest(F.coalesce(F.col("seen_ms") - F.col("event_ms"), F.lit(0)), F.lit(0))
+    valid = requests_with_seen(spark, data_dir).where(F.col("valid"))
+    return (
+        valid.select(tumbling_end_ms(F.col("event_ms"), MS_PER_HOUR).alias("window_end_ms"), late_by.alias("late_by"))
+        .groupBy("window_end_ms")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col("late_by") > 0).alias("late_requests"),
+            F.max("late_by").cast("bigint").alias("max_lateness_ms"),
+        )
+    )
+
+
 def late_requests(spark: SparkSession, data_dir: str, block_ids: int = 1 << 20) -> DataFrame:
     """Valid requests whose event time is behind the latest valid event time of earlier records.
 
     Records are taken in ``record_id`` order (the order of consumption); ``seen`` is the
     largest event time among valid records with a smaller id. These are the requests the
     windowed URL jobs drop or count late. Returns ``record_id, line, event_time, seen,
-    lateness_ms``. The running maximum is scanned in parallel over blocks of ids.
+    lateness_ms``.
     """
-    parsed = parsed_records(spark, data_dir).select("record_id", "line", "valid", "event_ms", "event_time")
-    scanned = running_max_before(
-        parsed, ["record_id"], "event_ms", "seen_ms", block_rows=block_ids, position_col="record_id"
-    )
+    scanned = requests_with_seen(spark, data_dir, block_ids)
     late = scanned.where(F.col("valid") & (F.col("event_ms") < F.col("seen_ms")))
     return late.select(
         "record_id",

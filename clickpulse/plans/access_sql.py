@@ -139,3 +139,16 @@ LATE_REQUESTS_SQL = ACCESS_PARSE_CTE + """
 SELECT record_id, line, event_time, make_timestamp(seen_ms * 1000) AS seen, seen_ms - event_ms AS lateness_ms
 FROM scanned WHERE valid AND event_ms < seen_ms
 """
+
+URL_LATENESS_HOURLY_SQL = ACCESS_PARSE_CTE + """
+, scanned AS (
+  SELECT p.valid, epoch_ms(p.ts) AS event_ms,
+         max(CASE WHEN p.valid THEN epoch_ms(p.ts) END) OVER (ORDER BY p.record_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_ms
+  FROM parsed p
+)
+SELECT (floor(event_ms / 3600000)::BIGINT + 1) * 3600000 AS window_end_ms, count(*) AS requests,
+       count(*) FILTER (event_ms < seen_ms) AS late_requests,
+       coalesce(max(seen_ms - event_ms) FILTER (event_ms < seen_ms), 0) AS max_lateness_ms
+FROM scanned WHERE valid GROUP BY 1
+"""

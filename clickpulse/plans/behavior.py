@@ -35,9 +35,12 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def views(spark: SparkSession, data_dir: str, trimmed: bool) -> DataFrame:
-    """Valid lines whose behaviour is exactly ``pv`` (trimmed, or as written)."""
+    """Valid lines whose behaviour is exactly ``pv`` (trimmed, or as written).
+
+    Lines whose time no timestamp can hold lie in no window or day and are left out.
+    """
     behavior = F.col("behavior") if trimmed else F.col("behavior_raw")
-    return valid_lines(spark, data_dir).where(behavior == F.lit(VIEW))
+    return valid_lines(spark, data_dir).where((behavior == F.lit(VIEW)) & F.col("event_ms").isNotNull())
 
 
 def parse_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +136,8 @@ def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_mix_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per UTC hour and trimmed behaviour text: ``window_end_ms, behavior, cnt``."""
-    counts = tumbling_counts(valid_lines(spark, data_dir), ["behavior"], "event_ms", MS_PER_HOUR)
+    dated = valid_lines(spark, data_dir).where(F.col("event_ms").isNotNull())
+    counts = tumbling_counts(dated, ["behavior"], "event_ms", MS_PER_HOUR)
     return counts.select("window_end_ms", "behavior", "cnt")
 
 

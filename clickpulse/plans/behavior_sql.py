@@ -26,17 +26,18 @@ WITH raw AS (
   FROM trimmed
 ), parsed AS (
   SELECT *, COALESCE(n_fields >= 5 AND user_id IS NOT NULL AND item_id IS NOT NULL
-                     AND category_id IS NOT NULL AND secs IS NOT NULL
-                     AND secs BETWEEN -9223372036854 AND 9223372036854, false) AS valid
+                     AND category_id IS NOT NULL AND secs IS NOT NULL, false) AS valid,
+         -- Seconds that a timestamp can hold; other valid lines have no event time.
+         CASE WHEN secs BETWEEN -9223372036854 AND 9223372036854 THEN secs END AS dated_secs
   FROM typed
 ), good AS (
   SELECT line, file_name, user_id, item_id, category_id, behavior, behavior_raw,
-         secs * 1000 AS event_ms, make_timestamp(secs * 1000000) AS event_time
+         secs AS event_s, dated_secs * 1000 AS event_ms, make_timestamp(dated_secs * 1000000) AS event_time
   FROM parsed WHERE valid
 ), views_trimmed AS (
-  SELECT * FROM good WHERE behavior = 'pv'
+  SELECT * FROM good WHERE behavior = 'pv' AND event_ms IS NOT NULL
 ), views_raw AS (
-  SELECT * FROM good WHERE behavior_raw = 'pv'
+  SELECT * FROM good WHERE behavior_raw = 'pv' AND event_ms IS NOT NULL
 )
 """
 

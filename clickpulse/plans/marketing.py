@@ -143,7 +143,7 @@ def late_marketing_events(spark: SparkSession, data_dir: str, block_rows: int =
     ordered = with_table_order(marketing_events(spark, data_dir)).withColumn(
         "event_ms", F.unix_millis(F.col("event_time"))
     )
-    scanned = running_max_before(ordered, ["src_file", "src_row"], "event_ms", "seen_ms", block_rows, "src_row")
+    scanned = running_max_before(ordered, ["src_file", "src_row"], "event_ms", "seen_ms", "src_row", block_rows)
     late = scanned.where(F.col("event_ms") < F.col("seen_ms"))
     return late.select(
         "user_id",

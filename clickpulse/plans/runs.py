@@ -16,7 +16,7 @@ from clickpulse.functions.time import utc_date
 from clickpulse.operators.parse import BEHAVIOR_COLUMNS
 from clickpulse.plans import access, behavior, marketing, visitors
 from clickpulse.sources.sinks import upsert_partitions, write_table
-from clickpulse.sources.tables import visitor_count_store
+from clickpulse.sources.tables import access_log_records, behavior_lines, visitor_count_store
 
 
 def ingest_behavior(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -24,18 +24,54 @@ def ingest_behavior(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     parsed = behavior.parsed_lines(spark, data_dir)
     write_table(parsed.where(F.col("valid")).select(*BEHAVIOR_COLUMNS, "file_name"), f"{out_dir}/behavior")
     write_table(parsed.where(~F.col("valid")).select("line", "file_name"), f"{out_dir}/behavior_quarantine")
-    valid = spark.read.parquet(f"{out_dir}/behavior").count()
-    quarantined = spark.read.parquet(f"{out_dir}/behavior_quarantine").count()
-    return {"read": valid + quarantined, "valid": valid, "quarantined": quarantined}
+    return {
+        "read": behavior_lines(spark, data_dir).count(),
+        "valid": spark.read.parquet(f"{out_dir}/behavior").count(),
+        "quarantined": spark.read.parquet(f"{out_dir}/behavior_quarantine").count(),
+    }
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Typed requests to ``<out>/requests``, bad records to ``<out>/requests_quarantine``."""
     write_table(access.parse_access_log_records(spark, data_dir), f"{out_dir}/requests")
     write_table(access.access_log_bad_lines(spark, data_dir), f"{out_dir}/requests_quarantine")
-    valid = spark.read.parquet(f"{out_dir}/requests").count()
-    quarantined = spark.read.parquet(f"{out_dir}/requests_quarantine").count()
-    return {"read": valid + quarantined, "valid": valid, "quarantined": quarantined}
+    return {
+        "read": access_log_records(spark, data_dir).count(),
+        "valid": spark.read.parquet(f"{out_dir}/requests").count(),
+        "quarantined": spark.read.parquet(f"{out_dir}/requests_quarantine").count(),
+    }
+
+
+def _quarantine_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    write_table(behavior.behavior_bad_lines(spark, data_dir), f"{out_dir}/behavior_quarantine")
+
+
+def run_page_views(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Hourly views to ``<out>/page_views`` and hourly visitors to ``<out>/unique_visitors``.
+
+    Lines that cannot be parsed go to ``<out>/behavior_quarantine``.
+    """
+    _quarantine_lines(spark, data_dir, out_dir)
+    write_table(behavior.page_views(spark, data_dir), f"{out_dir}/page_views")
+    write_table(behavior.unique_visitors(spark, data_dir), f"{out_dir}/unique_visitors")
+    return {"hours": spark.read.parquet(f"{out_dir}/page_views").count()}
+
+
+def run_running_visitors(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """The bitmap visitor job: running counts, repeats and the last count of each hour.
+
+    Every view is judged once. New views go to ``<out>/running_visitors``, repeats to
+    ``<out>/repeat_visits``, and each hour's last count to ``<out>/visitor_counts``; counts
+    of earlier runs are replaced.
+    """
+    judged = f"{out_dir}/judged_views"
+    write_table(visitors.running_visitors_with_repeats(spark, data_dir), judged)
+    stored = spark.read.parquet(judged)
+    new = stored.where(F.col("uv").isNotNull()).select("window_end_ms", "uv", "user_id", "event_time")
+    write_table(new, f"{out_dir}/running_visitors")
+    write_table(stored.where(F.col("uv").isNull()).select("window_end_ms", "user_id", "tag"), f"{out_dir}/repeat_visits")
+    write_table(new.groupBy("window_end_ms").agg(F.max("uv").alias("uv")), f"{out_dir}/visitor_counts")
+    return {"views": stored.count(), "hours": spark.read.parquet(f"{out_dir}/visitor_counts").count()}
 
 
 def _by_day(ms_col: str = "window_end_ms"):
@@ -46,7 +82,9 @@ def run_hot_items(spark: SparkSession, data_dir: str, out_dir: str, size_ms: int
     """Item window counts to ``<out>/item_window_counts``, the top-n to ``<out>/hot_items``.
 
     Both tables are partitioned by the UTC day of the window end and sorted by window end.
+    Lines that cannot be parsed go to ``<out>/behavior_quarantine``.
     """
+    _quarantine_lines(spark, data_dir, out_dir)
     counts = behavior.item_window_counts(spark, data_dir, size_ms, slide_ms)
     write_table(counts.select("*", _by_day()), f"{out_dir}/item_window_counts", ["window_date"], ["window_end_ms"])
     stored = spark.read.parquet(f"{out_dir}/item_window_counts").drop("window_date")
@@ -58,7 +96,11 @@ def run_hot_items(spark: SparkSession, data_dir: str, out_dir: str, size_ms: int
 def run_hot_urls(
     spark: SparkSession, data_dir: str, out_dir: str, size_ms: int, slide_ms: int, n: int, exclude: str
 ) -> dict:
-    """The top-n URLs per window to ``<out>/hot_urls``, partitioned by day of the window end."""
+    """The top-n URLs per window to ``<out>/hot_urls``, partitioned by day of the window end.
+
+    Records that cannot be parsed go to ``<out>/requests_quarantine``.
+    """
+    write_table(access.access_log_bad_lines(spark, data_dir), f"{out_dir}/requests_quarantine")
     ranking = access.hot_urls(spark, data_dir, size_ms, slide_ms, n, exclude)
     write_table(ranking.select("*", _by_day()), f"{out_dir}/hot_urls", ["window_date"], ["window_end_ms", "rnk"])
     return {"windows": spark.read.parquet(f"{out_dir}/hot_urls").select("window_end_ms").distinct().count()}

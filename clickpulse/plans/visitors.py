@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.hashing import DEFAULT_BITS, DEFAULT_SEED, bit_offset
 from clickpulse.functions.time import MS_PER_HOUR, tumbling_end_ms, utc_date_text
 from clickpulse.operators.approx import distinct_sketch, heavy_hitters, sketch_estimate
-from clickpulse.operators.visitors import bitmap_distinct, lost_visitors, repeat_views, running_counts
+from clickpulse.operators.visitors import bitmap_distinct, lost_visitors, numbered_views, repeat_views, running_counts
 from clickpulse.plans.behavior import hourly_views, views
 from clickpulse.sources.tables import visitor_count_store
 
@@ -60,6 +60,12 @@ def repeat_visits(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS)
     return repeat_views(bitmap_views(spark, data_dir), offset_of(bits))
 
 
+def running_visitors_with_repeats(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS) -> DataFrame:
+    """Every view as a running count or a repeat: ``window_end_ms, event_time, user_id, uv, tag``."""
+    numbered = numbered_views(bitmap_views(spark, data_dir), offset_of(bits))
+    return numbered.select("window_end_ms", F.timestamp_millis("event_ms").alias("event_time"), "user_id", "uv", "tag")
+
+
 def bitmap_lost_visitors(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS) -> DataFrame:
     """Viewers the bitmap misses in an hour: ``window_end_ms, user_id, bit_offset``."""
     return lost_visitors(bitmap_views(spark, data_dir), offset_of(bits))

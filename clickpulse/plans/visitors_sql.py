@@ -55,3 +55,11 @@ SELECT window_end_ms, count(*) AS views, count(DISTINCT user_id) AS exact_uv,
        count(DISTINCT bit_offset) AS bitmap_uv, count(*) - count(DISTINCT bit_offset) AS repeats
 FROM bv GROUP BY 1
 """
+
+RUNNING_VISITORS_WITH_REPEATS_SQL = f"""
+SELECT window_end_ms, event_time, user_id, uv, NULL AS tag FROM ({RUNNING_VISITORS_SQL})
+UNION ALL
+SELECT window_end_ms, event_time, user_id, NULL, 'duplicated' FROM (
+""" + _bitmap_views(1 << 29) + """
+SELECT window_end_ms, make_timestamp(event_ms * 1000) AS event_time, user_id FROM ordered WHERE k > 1)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 HOT_ITEMS_TOPIC = "hotitems"
 ACCESS_LOG_TOPIC = "urlTopN"
+MAX_PARTITIONS = 4096
 
 
 def topic_messages(lines: DataFrame, topic: str, line_col: str = "line") -> DataFrame:
@@ -36,10 +37,10 @@ def publish_lines(lines: DataFrame, servers: str, topic: str, line_col: str = "l
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest", streaming: bool = True) -> DataFrame:
-    """String values of ``topic`` with their position: ``record_id``-like columns and ``line``.
+    """String values of ``topic`` as records: ``record_id, topic_partition, broker_time, line``.
 
-    Returns ``topic_partition, offset, broker_time, line``; ``starting_offsets`` is
-    ``earliest`` (the access-log job) or ``latest`` (the hot-items topic variant).
+    ``starting_offsets`` is ``earliest`` (the access-log job) or ``latest`` (the hot-items
+    topic variant).
     """
     reader = spark.readStream if streaming else spark.read
     raw = (
@@ -49,9 +50,18 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
         .option("startingOffsets", starting_offsets)
         .load()
     )
+    return topic_records(raw)
+
+
+def topic_records(raw: DataFrame) -> DataFrame:
+    """Kafka rows (``partition, offset, timestamp, value``) in the columns of access-log records.
+
+    ``record_id`` is ``offset * 4096 + partition``: unique within a topic of up to 4096
+    partitions, and increasing in each partition.
+    """
     return raw.select(
+        (F.col("offset") * F.lit(MAX_PARTITIONS) + F.col("partition")).alias("record_id"),
         F.col("partition").alias("topic_partition"),
-        "offset",
         F.col("timestamp").alias("broker_time"),
         F.col("value").cast("string").alias("line"),
     )

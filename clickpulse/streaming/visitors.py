@@ -31,7 +31,7 @@ from clickpulse.functions.hashing import DEFAULT_BITS, bit_offset
 from clickpulse.functions.time import MS_PER_HOUR, tumbling_end_ms
 from clickpulse.operators.parse import parse_behavior
 from clickpulse.operators.sequence import number_within_groups
-from clickpulse.operators.visitors import REPEAT_TAG
+from clickpulse.operators.visitors import NUMBERING_BLOCK_MS, REPEAT_TAG
 from clickpulse.plans.behavior import VIEW
 from clickpulse.plans.visitors import latest_stored_counts
 from clickpulse.streaming.jobs import counted_only
@@ -148,7 +148,7 @@ def running_counts_handler(out_dir: str, count_table: str | None = None):
             )
         except AnalysisException:
             bases = spark.createDataFrame([], "window_end_ms bigint, base bigint")
-        numbered = number_within_groups(new, "window_end_ms", ["event_ms", "user_id"], "k")
+        numbered = number_within_groups(new, "window_end_ms", ["event_ms", "user_id"], "k", NUMBERING_BLOCK_MS)
         counted = numbered.join(bases, "window_end_ms", "left").select(
             "window_end_ms", (F.coalesce(F.col("base"), F.lit(0)) + F.col("k")).alias("uv"), "user_id"
         )
