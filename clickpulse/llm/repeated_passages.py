@@ -33,6 +33,9 @@ ANCHOR_BYTES = 100
 RUN_SUFFIXES = 50_000
 # Suffixes merged at once, about: the number of ranges follows from it.
 RANGE_SUFFIXES = 20_000
+# An anchor string found more often than this would fill a range by itself. Its windows are
+# counted by digest instead, which combines before it shuffles.
+COMMON_ANCHOR = 200_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -209,12 +212,38 @@ def _merge_range(match_bytes: int):
     return run
 
 
+def _window_digests(match_bytes: int):
+    """Arrow function: texts with anchors to one digest per window of each anchor."""
+
+    def run(batches):
+        for batch in batches:
+            for text, text_hash, n_bytes, anchors in zip(batch.column(0), *(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                text = text.as_py().encode()
+                starts = [start for a in anchors for start in range(a["low"], a["high"] + 1)]
+                digests = [hashlib.blake2b(text[s : s + match_bytes], digest_size=16).digest() for s in starts]
+                columns = [pa.array(digests, pa.binary()), pa.array([text_hash] * len(starts), pa.int64())]
+                columns += [pa.array([n_bytes] * len(starts), pa.int32()), pa.array(starts, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["digest", *TEXT_KEY, "start"])
+
+    return run
+
+
+def _common_spans(texts: DataFrame, match_bytes: int) -> DataFrame:
+    """Spans of repeated windows around common anchors: ``text_hash, n_bytes, start, end``."""
+    windows = texts.mapInArrow(_window_digests(match_bytes), "digest binary, text_hash bigint, n_bytes int, start int")
+    windows = saved_table(windows.groupBy("digest", *TEXT_KEY, "start").agg(F.count(F.lit(1)).alias("uses")))
+    repeated = windows.groupBy("digest").agg(F.sum("uses").alias("all_uses")).where("all_uses > 1").select("digest")
+    return windows.join(repeated, "digest").select(*TEXT_KEY, "start", (F.col("start") + match_bytes).alias("end"))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return docs.select("*", F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("n_bytes"))
 
 
-def repeated_spans(docs: DataFrame, match_bytes: int = MATCH_BYTES, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, match_bytes: int = MATCH_BYTES, anchor_bytes: int = ANCHOR_BYTES, common_anchor: int = COMMON_ANCHOR
+) -> DataFrame:
     """Repeated passages by text: ``text_hash, n_bytes, spans`` (sorted array of start, end).
 
     Spans are byte positions and may overlap. Texts without repeated passages have no row.
@@ -227,18 +256,24 @@ def repeated_spans(docs: DataFrame, match_bytes: int = MATCH_BYTES, anchor_bytes
         )
     )
     repeated = saved_table(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"))
-    suffixes = repeated.agg(F.sum("uses")).first()[0] or 0
+    suffixes, most = repeated.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.coalesce(F.max("uses"), F.lit(0))).first()
     range_bits = (suffixes // RANGE_SUFFIXES).bit_length()
-    by_text = (
-        anchors.join(repeated.select("gram"), "gram")
-        .distinct()
-        .groupBy(*TEXT_KEY)
-        .agg(F.collect_list(F.struct("place", "low", "high", "gram")).alias("anchors"))
-    )
-    runs = texts.join(by_text, TEXT_KEY).select("text", *TEXT_KEY, "anchors").mapInArrow(_sort_suffixes(match_bytes, range_bits), _RUN_SCHEMA)
+
+    def with_anchors(grams: DataFrame) -> DataFrame:
+        by_text = (
+            anchors.join(grams.select("gram"), "gram")
+            .distinct()
+            .groupBy(*TEXT_KEY)
+            .agg(F.collect_list(F.struct("place", "low", "high", "gram")).alias("anchors"))
+        )
+        return texts.join(by_text, TEXT_KEY).select("text", *TEXT_KEY, "anchors")
+
+    runs = with_anchors(repeated.where(F.col("uses") <= common_anchor)).mapInArrow(_sort_suffixes(match_bytes, range_bits), _RUN_SCHEMA)
     spans = map_sorted_groups(
         runs, ["range"], _merge_range(match_bytes), "text_hash bigint, n_bytes int, start int, end int", partitions=1 << range_bits
     )
+    if most > common_anchor:
+        spans = spans.unionByName(_common_spans(with_anchors(repeated.where(F.col("uses") > common_anchor)), match_bytes))
     return spans.distinct().groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 

@@ -126,6 +126,14 @@ def test_repeated_passages(spark, odd_docs, odd_texts):
     assert repeated_passages.remove_repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_common_anchors_give_the_same_spans(odd_docs):
+    by_sort, by_digest = (
+        {(r.text_hash, r.n_bytes): repeated_passages.removed_runs([tuple(s) for s in r.spans]) for r in spans.collect()}
+        for spans in (repeated_passages.repeated_spans(odd_docs, common_anchor=c) for c in (10**6, 3))
+    )
+    assert by_sort and by_sort == by_digest
+
+
 def test_merged_runs_are_sorted_with_right_prefixes():
     rng = random.Random(8)
     strings = [bytes(rng.choices(b"ab", k=rng.randint(1, 12))) for _ in range(500)]
