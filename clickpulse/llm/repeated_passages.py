@@ -35,7 +35,7 @@ RUN_SUFFIXES = 50_000
 RANGE_SUFFIXES = 20_000
 # An anchor string found more often than this would fill a range by itself. Its windows are
 # counted by digest instead, which combines before it shuffles.
-COMMON_ANCHOR = 200_000
+COMMON_ANCHOR = 100_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -88,7 +88,8 @@ class AnchorFinder:
         place = anchors[first]
         owner = text[first]
         base = offsets[owner]
-        return owner, place - base, first - base, last - base, grams[place]
+        # The chosen hashes are all small; mixed once more they spread evenly over the ranges.
+        return owner, place - base, first - base, last - base, mix(grams[place] ^ _BASE)
 
 
 def _list_anchors(match_bytes: int, anchor_bytes: int):
