@@ -235,9 +235,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
 
     Texts of fewer than ``width`` words count as one shingle. Null and empty texts have no
     shingles and are linked with nothing. Rows with equal sets are one node of the graph, so
-    thousands of copies cost as much as one. Rows that share an id are separate documents;
-    a null id is smaller than none and larger than none: its group's component is the
-    smallest non-null id, or null in a group without one, which is then kept.
+    thousands of copies cost as much as one. Rows that share an id are separate documents.
+    Null ids count only where a group has no other: its ``component_id`` is then null, and
+    its rows are kept.
     """
     source = _source(docs, id_col, text_col)
     grouped = _grouped_rows(source, width, percent)
@@ -252,7 +252,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Documents without words are all kept. Of equal rows one stays.
     """
     rows = _grouped_rows(_source(docs, "doc_id", "text"), width, percent).where(F.col("id").eqNullSafe(F.col("component_id")))
-    kept = rows.withColumn("slot", F.coalesce("component", "row_hash")).groupBy("slot", F.isnull("component")).agg(F.min("row_hash").alias("row_hash"))
+    # One row per component; rows without words have none and stand for themselves.
+    alone = F.isnull("component").alias("alone")
+    kept = rows.groupBy(F.coalesce("component", "row_hash"), alone).agg(F.min("row_hash").alias("row_hash"))
     hashed = docs.withColumn("_row_hash", F.xxhash64("doc_id", "text"))
     return hashed.join(kept, F.col("_row_hash") == F.col("row_hash"), "left_semi").dropDuplicates(["_row_hash"]).drop("_row_hash")
 

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse.llm import near_duplicates, personal_data, quality_ranking, repeated_passages, text_outliers
 from clickpulse.llm.components import connected_components
@@ -183,7 +184,7 @@ def test_fixed_personal_data_matches_plain_patterns(spark):
              "4111-1111-1111-1111-22", "12 34", "+1 (222) 333-4444", "+49 30 1234567)", "é", " ", "-", "+", "7", "..", "\n"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(400)] + [None, "9" * 40_000, "a" * 40_000, "1 " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = docs.select("doc_id", personal_data.fixed_spans(personal_data.F.coalesce("text", personal_data.F.lit(""))).alias("s")).collect()
+    rows = docs.select("doc_id", personal_data.fixed_spans(F.coalesce("text", F.lit(""))).alias("s")).collect()
     for row in rows:
         assert [(s.kind, s.start, s.end) for s in row.s] == plain_spans(texts[row.doc_id] or ""), texts[row.doc_id]
 
@@ -226,7 +227,9 @@ def test_outliers_are_rejected_per_group(spark):
     # Every word followed by symbols: long enough and without repeats, but far from the group.
     junk = [(1000 + i, "### ".join(words(rng, 120)), "en", "web", 0) for i in range(6)]
     short = [(2000, "few words", None, None, 0), (2001, None, None, "web", 0)]
-    verdict = {r.doc_id: r for r in text_outliers.judge_documents(spark.createDataFrame([*usual, *junk, *short], "doc_id long, text string, lang string, source string, distance long")).collect()}
+    schema = "doc_id long, text string, lang string, source string, distance long"
+    judged = text_outliers.judge_documents(spark.createDataFrame([*usual, *junk, *short], schema))
+    verdict = {r.doc_id: r for r in judged.collect()}
     assert sum(verdict[i].kept for i, *_ in usual) >= 118
     assert not any(verdict[i].kept for i, *_ in junk) and not any(verdict[i].base_failed for i, *_ in junk)
     assert verdict[2000].base_failed and verdict[2001].base_failed and not verdict[2001].kept
