@@ -21,7 +21,7 @@ CURVES = 12
 PROJECTED_DIMENSIONS = 8
 BITS = 7
 # Vectors on each side of a query that are compared with it, per curve.
-WINDOW = 1500
+WINDOW = 3000
 # Vectors of one range partition, about. A window ends at its partition's edge, which few
 # queries are near as long as this is many times the window.
 PARTITION_VECTORS = 100_000
