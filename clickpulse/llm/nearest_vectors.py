@@ -3,8 +3,12 @@
 A Hilbert curve visits the cells of a grid so that neighbours along the curve are close in
 space. Each curve orders all vectors by the cell of their random projection to a few
 dimensions, shifted differently every time, because two close vectors can lie far apart on
-one curve but rarely on all. Spark range-partitions the orderings; a query's candidates are
-the vectors within a window around it on any curve, ranked by exact distance.
+one curve but rarely on all. Each ordering is cut into blocks of about equal size; a query
+visits the blocks within a window around it on every curve, and what it meets there is ranked
+by exact distance.
+
+In many dimensions the neighbours of a vector are spread over a fixed share of a curve, not
+over a fixed number of places. The window is therefore a share of the table.
 """
 
 from __future__ import annotations
@@ -13,18 +17,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-from clickpulse.llm.staging import read_table, saved
+from clickpulse.llm.shingles import mix
+from clickpulse.llm.staging import map_sorted_groups, read_table, saved
 from clickpulse.udf_shipping import ship_by_value
 
 CURVES = 12
 PROJECTED_DIMENSIONS = 8
 BITS = 7
-# Vectors on each side of a query that are compared with it, per curve.
-WINDOW = 3000
-# Vectors of one range partition, about. A window ends at its partition's edge, which few
-# queries are near as long as this is many times the window.
-PARTITION_VECTORS = 100_000
+# Part of all vectors on each side of a query that is compared with it, per curve: on random
+# directions in 64 dimensions, the hardest case, this finds over 95 % of the neighbours.
+WINDOW_SHARE = 0.06
+MIN_WINDOW = 3000
+# A window spans several blocks, so that whole blocks overshoot it by little.
+BLOCKS_PER_WINDOW = 4
+# Vectors of one block at most, about, which one task holds at once.
+BLOCK_VECTORS = 25_000
+# Vectors of a block that are sampled to find where it ends.
+SAMPLES_PER_BLOCK = 250
+# Low bits of a position that spread the vectors of one grid cell.
+SPREAD_BITS = 7
+# Queries compared with a block at once.
+QUERY_ROWS = 128
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -59,45 +74,92 @@ def _matrix(column: pa.Array, dimensions: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
 
 
-def _place_on_curves(dimensions: int, center: np.ndarray, spread: float, curves: int, seed: int):
-    """Arrow function: one row per vector and curve, with the position on the curve."""
+class Curves:
+    """The positions of vectors on all curves."""
 
-    def run(batches):
+    def __init__(self, dimensions: int, center: np.ndarray, spread: float, curves: int, seed: int):
         random = np.random.default_rng(seed)
-        projections = random.normal(size=(curves, dimensions, PROJECTED_DIMENSIONS))
-        shifts = random.uniform(0, 1, size=(curves, PROJECTED_DIMENSIONS))
+        self.center, self.spread = center, max(spread, 1e-300)
+        self.projections = random.normal(size=(curves, dimensions, PROJECTED_DIMENSIONS))
+        self.shifts = random.uniform(0, 1, size=(curves, PROJECTED_DIMENSIONS))
+
+    def positions(self, vectors: np.ndarray, nodes: np.ndarray):
+        """One array per curve."""
+        low = (mix(nodes.astype(np.uint64)) & np.uint64((1 << SPREAD_BITS) - 1)).astype(np.int64)
+        for projection, shift in zip(self.projections, self.shifts):
+            # Four standard deviations around the centre, moved by up to one of them.
+            scaled = (vectors - self.center) @ projection / self.spread + 4 + shift
+            cells = np.clip(scaled / 9 * (1 << BITS), 0, (1 << BITS) - 1)
+            yield (hilbert_index(cells, BITS) << SPREAD_BITS) | low
+
+
+def _block_ends(nodes: DataFrame, curves: Curves, dimensions: int, blocks: int, step: int) -> list[np.ndarray]:
+    """Per curve, the positions that cut it into ``blocks`` parts, from every ``step``-th vector or so."""
+
+    def sample(batches):
         for batch in batches:
-            vectors = _matrix(batch.column(2), dimensions).astype(np.float64) - center
-            for curve in range(curves):
-                # Four standard deviations around the centre, moved by up to one of them.
-                scaled = vectors @ projections[curve] / max(spread, 1e-300) + 4 + shifts[curve]
-                cells = np.clip(scaled / 9 * (1 << BITS), 0, (1 << BITS) - 1)
-                columns = [pa.array(np.full(batch.num_rows, curve, np.int32)), pa.array(hilbert_index(cells, BITS)), *batch.columns]
-                yield pa.RecordBatch.from_arrays(columns, names=["curve", "position", "node", "is_query", "embedding"])
+            vectors = _matrix(batch.column(1), dimensions).astype(np.float64)
+            columns = [pa.array(p) for p in curves.positions(vectors, batch.column(0).to_numpy())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return run
+    names = [f"c{i}" for i in range(len(curves.shifts))]
+    some = nodes.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0).select("node", "embedding")
+    table = some.mapInArrow(sample, ", ".join(f"{name} bigint" for name in names)).toArrow()
+    shares = np.arange(1, blocks) / blocks
+    ordered = [np.sort(table[name].to_numpy()) for name in names]
+    return [p[(shares * len(p)).astype(np.int64)] if len(p) else np.empty(0, np.int64) for p in ordered]
 
 
-def _search_windows(dimensions: int, window: int, k: int):
-    """Arrow function on one sorted range: each query's nearest ``k`` vectors in its windows."""
+def _place_in_blocks(dimensions: int, curves: Curves, ends: list[np.ndarray], reach: int):
+    """Arrow function: every vector once per curve, and queries in all blocks within ``reach``."""
 
     def run(batches):
-        batches = [b for b in batches if b.num_rows]
-        if not batches:
-            return
-        part = pa.Table.from_batches(batches).combine_chunks()
-        curve, node = part["curve"].to_numpy(), part["node"].to_numpy()
-        vectors = _matrix(part["embedding"].combine_chunks(), dimensions).astype(np.float64)
-        found = []
-        for row in np.flatnonzero(part["is_query"].to_numpy(zero_copy_only=False)):
-            low, high = np.searchsorted(curve, [curve[row], curve[row] + 1])
-            low, high = max(low, row - window), min(high, row + window + 1)
-            distance = np.sqrt(((vectors[low:high] - vectors[row]) ** 2).sum(axis=1))
-            nearest = np.lexsort((node[low:high], distance))[:k]
-            found.append((np.full(len(nearest), node[row]), node[low + nearest], distance[nearest]))
-        if found:
-            columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-            yield pa.RecordBatch.from_arrays(columns, names=["query_node", "node", "score"])
+        for batch in batches:
+            vectors = _matrix(batch.column(2), dimensions).astype(np.float64)
+            asking = np.flatnonzero(batch.column(1).to_numpy(zero_copy_only=False))
+            for curve, positions in enumerate(curves.positions(vectors, batch.column(0).to_numpy())):
+                block = np.searchsorted(ends[curve], positions, side="right")
+                visits = [(np.arange(len(block)), block, False)]
+                for away in range(-reach, reach + 1):
+                    visited = block[asking] + away
+                    inside = (visited >= 0) & (visited <= len(ends[curve]))
+                    visits.append((asking[inside], visited[inside], True))
+                for rows, where, asks in visits:
+                    if len(rows):
+                        part = batch.take(pa.array(rows))
+                        own = [np.full(len(rows), curve, np.int32), where.astype(np.int32), np.full(len(rows), asks)]
+                        columns = [*map(pa.array, own), part.column(0), part.column(2)]
+                        yield pa.RecordBatch.from_arrays(columns, names=["curve", "block", "asks", "node", "embedding"])
+
+    return run
+
+
+def _search_block(dimensions: int, k: int):
+    """Function of one block: the nearest ``k`` of its vectors to each query that visits it."""
+
+    def run(rows: pa.Table) -> pa.RecordBatch | None:
+        rows = rows.combine_chunks()
+        asks, node = rows["asks"].to_numpy(), rows["node"].to_numpy()
+        vectors = _matrix(rows["embedding"].combine_chunks(), dimensions).astype(np.float64)
+        queries, query_nodes, vectors, node = vectors[asks], node[asks], vectors[~asks], node[~asks]
+        if not len(queries) or not len(vectors):
+            return None
+        squares, found = (vectors**2).sum(axis=1), []
+        for first in range(0, len(queries), QUERY_ROWS):
+            some = queries[first : first + QUERY_ROWS]
+            own = (some**2).sum(axis=1)[:, None]
+            rough = own + squares - 2 * some @ vectors.T
+            # The product is off by rounding, so whatever may be among the nearest is measured again.
+            last = min(k, len(vectors)) - 1
+            limit = np.partition(rough, last, axis=1)[:, last, None] + 1e-12 * (own + squares.max())
+            query, other = np.nonzero(~(rough > limit))
+            distance = np.sqrt(((vectors[other] - some[query]) ** 2).sum(axis=1))
+            order = np.lexsort((node[other], distance, query))
+            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            order = order[place < k]
+            found.append((query_nodes[first + query[order]], node[other[order]], distance[order]))
+        columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+        return pa.RecordBatch.from_arrays(columns, names=["query_node", "node", "score"])
 
     return run
 
@@ -121,7 +183,7 @@ def _center_and_spread(vectors: DataFrame, dimensions: int) -> tuple[np.ndarray,
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query, k: int = 10, curves: int = CURVES, window: int = WINDOW, seed: int = 11
+    vectors: DataFrame, is_query, k: int = 10, curves: int = CURVES, window: int | None = None, seed: int = 11
 ) -> DataFrame:
     """The ``k`` nearest found neighbours of the vectors for which the column ``is_query`` holds.
 
@@ -130,10 +192,14 @@ def nearest_vectors(
     no neighbour of itself. Null and zero vectors, those with null or non-finite components
     and those of another length than most take no part, nor do null ids. Rows that repeat an
     id count once per distinct vector. Equal vectors are searched once, however many there are.
+    ``window`` is the number of vectors compared on each side of a query, per curve; without it,
+    it grows with the table, so that the share of neighbours found stays the same.
     """
     ship_by_value()
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query")).where(
+    # Single-precision vectors stay so on their way between tasks; distances are in double precision.
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    usable = vectors.select("vec_id", F.col("embedding").cast(kind).alias("embedding"), is_query.alias("is_query")).where(
         F.col("vec_id").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
     )
     lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
@@ -151,15 +217,20 @@ def nearest_vectors(
         .agg(F.min("vec_id").alias("node"), F.max("is_query").alias("is_query"), F.first("embedding").alias("embedding"))
     )
     center, spread = _center_and_spread(nodes, dimensions)
+    total = nodes.count()
+    window = window or max(MIN_WINDOW, round(WINDOW_SHARE * total))
+    size = min(-(-window // BLOCKS_PER_WINDOW), BLOCK_VECTORS)
+    blocks = max(-(-total // size), 1)
+    placing = Curves(dimensions, center, spread, curves, seed)
+    ends = _block_ends(nodes, placing, dimensions, blocks, max(size // SAMPLES_PER_BLOCK, 1))
     placed = nodes.select("node", "is_query", "embedding").mapInArrow(
-        _place_on_curves(dimensions, center, spread, curves, seed),
-        "curve int, position bigint, node bigint, is_query boolean, embedding array<double>",
+        _place_in_blocks(dimensions, placing, ends, -(-window // size)),
+        f"curve int, block int, asks boolean, node bigint, embedding {kind}",
     )
-    partitions = -(-nodes.count() * curves // PARTITION_VECTORS)
-    order = ["curve", "position", "node"]
-    ranged = placed.repartitionByRange(max(partitions, 1), *order).sortWithinPartitions(*order)
     # One more than asked for, as a query's own id is taken out below.
-    found = ranged.mapInArrow(_search_windows(dimensions, window, k + 1), "query_node bigint, node bigint, score double").distinct()
+    found = map_sorted_groups(
+        placed, ["curve", "block"], _search_block(dimensions, k + 1), "query_node bigint, node bigint, score double"
+    ).distinct()
     nearest = Window.partitionBy("query_node").orderBy("score", "node")
     found = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).drop("place")
     # The smallest ids of each distinct vector stand for all its copies.

@@ -10,6 +10,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -150,3 +152,17 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
             assert [v for _, v, _ in own] == list(range(101, 111))
     assert hits >= 0.9 * 400
     assert nearest_vectors.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_recall_holds_on_a_larger_table(spark, tmp_path):
+    vectors = np.random.default_rng(4).normal(size=(150_000, 64)).astype(np.float32)
+    ids = np.arange(len(vectors))
+    embedding = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), 64).cast(pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": ids, "embedding": embedding}), tmp_path / "vectors.parquet", row_group_size=20_000)
+    table = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    found = nearest_vectors.nearest_vectors(table, F.col("vec_id") % 2000 == 0).collect()
+    hits = 0
+    for query in range(0, len(vectors), 2000):
+        distance = ((vectors - vectors[query]) ** 2).sum(axis=1)
+        hits += len(set(np.argsort(distance)[1:11].tolist()) & {r.vec_id for r in found if r.query_id == query})
+    assert len(found) == 750 and hits >= 0.9 * 750
