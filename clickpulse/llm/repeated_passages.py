@@ -11,11 +11,15 @@ neighbours among the sorted suffixes of their anchors.
 3. Each range merges its runs with a tournament that never compares a known prefix again.
    The prefixes shared by neighbours, with the bytes before the anchors, tell which windows
    around an anchor have an equal elsewhere.
+
+Passages can be measured in words instead. The same sort then looks for the shortest string
+that so many words can make, and windows of whole words inside what it finds are compared.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,12 @@ from clickpulse.udf_shipping import ship_by_value
 
 MATCH_BYTES = 400
 ANCHOR_BYTES = 100
+# A passage measured in words is cut if it has more than this many.
+PASSAGE_WORDS = 50
+# Anchor length for such passages, which can be much shorter than 400 bytes.
+WORD_ANCHOR_BYTES = 40
+# In UTF-8: a run without white space, or one character of a script written without spaces.
+_WORD = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|[^\s\xe3-\xe9]+")
 # Suffixes sorted at once by a task.
 RUN_SUFFIXES = 50_000
 # Suffixes merged at once, about: the number of ranges follows from it.
@@ -232,9 +242,14 @@ def _window_digests(match_bytes: int):
 def _common_spans(texts: DataFrame, match_bytes: int) -> DataFrame:
     """Spans of repeated windows around common anchors: ``text_hash, n_bytes, start, end``."""
     windows = texts.mapInArrow(_window_digests(match_bytes), "digest binary, text_hash bigint, n_bytes int, start int")
-    windows = saved_table(windows.groupBy("digest", *TEXT_KEY, "start").agg(F.count(F.lit(1)).alias("uses")))
+    return _repeated_windows(windows.withColumn("end", F.col("start") + match_bytes))
+
+
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """The windows whose digest occurs again, in the same text, a copy of it or another."""
+    windows = saved_table(windows.groupBy("digest", *TEXT_KEY, "start", "end").agg(F.count(F.lit(1)).alias("uses")))
     repeated = windows.groupBy("digest").agg(F.sum("uses").alias("all_uses")).where("all_uses > 1").select("digest")
-    return windows.join(repeated, "digest").select(*TEXT_KEY, "start", (F.col("start") + match_bytes).alias("end"))
+    return windows.join(repeated, "digest").select(*TEXT_KEY, "start", "end")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -275,7 +290,45 @@ def repeated_spans(
     )
     if most > common_anchor:
         spans = spans.unionByName(_common_spans(with_anchors(repeated.where(F.col("uses") > common_anchor)), match_bytes))
-    return spans.distinct().groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return _by_text(spans.distinct())
+
+
+def _by_text(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+def _word_windows(n_words: int):
+    """Arrow function: texts with repeated spans to one digest per ``n_words`` words inside a run of spans."""
+
+    def run(batches):
+        for batch in batches:
+            for text, text_hash, n_bytes, spans in zip(batch.column(0), *(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                text = text.as_py().encode()
+                words = np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+                starts, ends = words[: max(len(words) - n_words + 1, 0), 0], words[n_words - 1 :, 1]
+                inside = np.zeros(len(starts), bool)
+                for low, high in removed_runs([(s["start"], s["end"]) for s in spans]):
+                    inside[np.searchsorted(starts, low) : np.searchsorted(ends, high, side="right")] = True
+                starts, ends = starts[inside], ends[inside]
+                digests = [hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in zip(starts, ends)]
+                columns = [pa.array(digests, pa.binary()), pa.array([text_hash] * len(starts), pa.int64())]
+                columns += [pa.array([n_bytes] * len(starts), pa.int32()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["digest", *TEXT_KEY, "start", "end"])
+
+    return run
+
+
+def repeated_word_spans(docs: DataFrame, more_than: int = PASSAGE_WORDS) -> DataFrame:
+    """Like :func:`repeated_spans`, for passages of more than ``more_than`` whole words of any length.
+
+    Neighbouring passages that are each too short do not add up to one that is long enough.
+    """
+    n_words = more_than + 1
+    # The shortest such passage has words of one letter with one space between them.
+    shared = saved_table(repeated_spans(docs, 2 * n_words - 1, WORD_ANCHOR_BYTES))
+    texts = _keyed(docs.select("text")).join(shared, TEXT_KEY).select("text", *TEXT_KEY, "spans")
+    windows = texts.mapInArrow(_word_windows(n_words), "digest binary, text_hash bigint, n_bytes int, start int, end int")
+    return _by_text(_repeated_windows(windows))
 
 
 def removed_runs(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -296,11 +349,25 @@ def without_runs(text: bytes, runs: list[tuple[int, int]]) -> bytes:
 
 
 def _with_spans(docs: DataFrame, match_bytes: int) -> DataFrame:
-    spans = saved_table(repeated_spans(docs, match_bytes))
+    return _join_spans(docs, repeated_spans(docs, match_bytes))
+
+
+def _join_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    spans = saved_table(spans)
     return _keyed(docs).join(spans, TEXT_KEY, "left").drop(*TEXT_KEY)
 
 
 def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFrame:
+    """``docs`` without the passages of ``match_bytes`` bytes or more that occur again."""
+    return _without_spans(docs, repeated_spans(docs, match_bytes))
+
+
+def remove_repeated_word_passages(docs: DataFrame, more_than: int = PASSAGE_WORDS) -> DataFrame:
+    """``docs`` without the passages of more than ``more_than`` words that occur again."""
+    return _without_spans(docs, repeated_word_spans(docs, more_than))
+
+
+def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage cut out of ``text``, all its occurrences included.
 
     Characters of which only some bytes are covered go too. ``n_chars``, where there is one,
@@ -313,11 +380,11 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
 
     def run(batches):
         for batch in batches:
-            spans = batch.column(len(names)).to_pylist()
+            found = batch.column(len(names)).to_pylist()
             texts, keep = batch.column(text).to_pylist(), np.ones(batch.num_rows, bool)
-            touched = [i for i, s in enumerate(spans) if s]
+            touched = [i for i, s in enumerate(found) if s]
             for i in touched:
-                runs = removed_runs([(s["start"], s["end"]) for s in spans[i]])
+                runs = removed_runs([(s["start"], s["end"]) for s in found[i]])
                 texts[i] = without_runs(texts[i].encode(), runs).decode(errors="ignore")
                 keep[i] = bool(texts[i].strip())
             columns = [batch.column(i) for i in range(len(names))]
@@ -329,7 +396,7 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
                 columns[names.index("n_chars")] = pa.array(sizes, columns[names.index("n_chars")].type)
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(keep))
 
-    return _with_spans(docs, match_bytes).mapInArrow(run, schema)
+    return _join_spans(docs, spans).mapInArrow(run, schema)
 
 
 def _digest(batches):

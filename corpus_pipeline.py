@@ -15,7 +15,7 @@ from clickpulse.llm.near_duplicates import drop_near_duplicates
 from clickpulse.llm.packing import pack_documents
 from clickpulse.llm.personal_data import redact_personal_data
 from clickpulse.llm.quality_ranking import keep_good_documents, train_ranking
-from clickpulse.llm.repeated_passages import remove_repeated_passages
+from clickpulse.llm.repeated_passages import remove_repeated_word_passages
 from clickpulse.llm.staging import checkpoint_folder, read_table
 from clickpulse.llm.tokens import default_tokenizer_path
 
@@ -31,8 +31,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur elsewhere."""
-    return remove_repeated_passages(docs)
+    """Cut out passages of more than 50 words that occur elsewhere."""
+    return remove_repeated_word_passages(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

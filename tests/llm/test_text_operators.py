@@ -127,6 +127,22 @@ def test_repeated_passages(spark, odd_docs, odd_texts):
     assert repeated_passages.remove_repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_passages_of_over_50_words_are_cut_whatever_their_bytes(spark):
+    rng = random.Random(8)
+    own = lambda: " ".join(words(rng, 30))
+    short_words, fifty, one, two = ([rng.choice("abcdefgh") for _ in range(51)], words(rng, 50), words(rng, 40), words(rng, 40))
+    han = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(51))
+    shared = [" ".join(short_words), " ".join(fifty), " ".join(one), " ".join(two), han]
+    texts = [f"{own()} {passage} {own()}" for passage in shared for _ in range(2)]
+    # Two repeated passages side by side, neither of which is long enough.
+    texts.append(f"{own()} {shared[2]} {shared[3]} {own()}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in repeated_passages.remove_repeated_word_passages(docs).collect()}
+    for i, text in enumerate(texts):
+        passage = shared[i // 2] if i in (0, 1, 8, 9) else ""
+        assert cleaned[i] == text.replace(passage, "")
+
+
 def test_common_anchors_give_the_same_spans(odd_docs):
     by_sort, by_digest = (
         {(r.text_hash, r.n_bytes): repeated_passages.removed_runs([tuple(s) for s in r.spans]) for r in spans.collect()}
