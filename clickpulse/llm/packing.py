@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.staging import read_table, saved_table
-from clickpulse.llm.tokens import default_tokenizer_path, load_encoder
+from clickpulse.llm.tokens import default_tokenizer_path, encode_text, load_encoder
 from clickpulse.udf_shipping import ship_by_value
 
 MAX_TOKENS = 2048
@@ -36,7 +36,7 @@ def _cut(tokenizer_path: str, max_tokens: int, with_ids: bool):
         for batch in batches:
             rows, pieces = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*encode_text(encoder, text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
                 for start in range(0, len(ids), max_tokens):
                     piece = ids[start : start + max_tokens]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

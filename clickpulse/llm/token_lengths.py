@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.staging import read_table, saved
-from clickpulse.llm.tokens import default_tokenizer_path, load_encoder
+from clickpulse.llm.tokens import default_tokenizer_path, encode_text, load_encoder
 from clickpulse.udf_shipping import ship_by_value
 
 # Neighbouring lengths summed together first, so that no step orders all lengths at once.
@@ -19,7 +19,7 @@ def _count_tokens(tokenizer_path: str):
     def run(batches):
         encoder = load_encoder(tokenizer_path)
         for batch in batches:
-            counts = [len(encoder.encode_ordinary(text or "")) for text in batch.column(0).to_pylist()]
+            counts = [len(encode_text(encoder, text or "")) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(np.array(counts, dtype=np.int64))], names=["n_tokens"])
 
     return run

@@ -32,17 +32,22 @@ def _byte_of_symbol() -> dict[str, int]:
 def load_encoder(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizer.json`` file, in an encoder about five times faster.
 
-    Special tokens are left out: their strings in a text are encoded as ordinary text. The
-    file's merges must be in the order of the ids they make, as for GPT-2 vocabularies.
+    The file's merges must be in the order of the ids they make, as for GPT-2 vocabularies.
+    Encode with :func:`encode_text`.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {token["content"] for token in spec.get("added_tokens", [])}
+    added = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
     symbols = _byte_of_symbol()
-    vocabulary = {token: i for token, i in spec["model"]["vocab"].items() if token not in special}
+    vocabulary = {token: i for token, i in spec["model"]["vocab"].items() if token not in added}
     made = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in spec["model"]["merges"]]
     ids = [vocabulary[token] for token in made]
     if ids != sorted(ids) or len(vocabulary) != len(made) + 256:
         raise ValueError(f"{path}: merges are not in the order of their ids")
     ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary.items()}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def encode_text(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text; the string of an added token becomes that token, as in the tokenizer file."""
+    return encoder.encode(text, allowed_special="all")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickpulse.llm import conversations, nearest_vectors, packing, sampled_segmentations, token_lengths
-from clickpulse.llm.tokens import default_tokenizer_path, load_encoder
+from clickpulse.llm.tokens import default_tokenizer_path, encode_text, load_encoder
 
 TEXTS = ["", None, "Hello, world!", "  spaces \n\n and\ttabs ", "naïve café 東京 🙂", "<|endoftext|> is text", "don't 12345", "word " * 3000]
 
@@ -30,14 +30,14 @@ def docs(spark):
 
 def reference_ids(text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoder_gives_the_tokenizer_files_ids():
     encoder = load_encoder(default_tokenizer_path())
     for text in TEXTS:
-        assert encoder.encode_ordinary(text or "") == reference_ids(text)
+        assert encode_text(encoder, text or "") == reference_ids(text)
+    assert encode_text(encoder, "one<|endoftext|>two").count(50256) == 1
 
 
 def test_packing_holds_every_id_once(docs):
