@@ -71,6 +71,34 @@ def bitmap_distinct(views: DataFrame, offset: OffsetFn, window_col: str = "windo
     return bits.groupBy(window_col).agg(F.count(F.lit(1)).alias(out_col))
 
 
+def offset_bucket(offset: Column) -> Column:
+    """Which 32768-bit part of a window's bitmap holds ``offset`` (Spark numbers bits from one)."""
+    return F.bitmap_bucket_number(offset + 1)
+
+
+def window_bitmaps(bits: DataFrame, window_col: str = "window_end_ms") -> DataFrame:
+    """The bitmaps of ``bits`` (``window_col, bit_offset``): ``window_col, bucket, bits``.
+
+    A window's bitmap is kept in parts, so no task builds a whole one, and only parts with a
+    set bit exist. Parts of one bucket merge with ``bitmap_or_agg``.
+    """
+    return bits.groupBy(window_col, offset_bucket(F.col("bit_offset")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit_offset") + 1)).alias("bits")
+    )
+
+
+def merged_bitmaps(bitmaps: DataFrame, *groups: str) -> DataFrame:
+    """Bitmaps of a coarser grouping, bucket by bucket: ``groups..., bucket, bits``."""
+    return bitmaps.groupBy(*groups, "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
+def bit_is_set(bits: Column, offset: Column) -> Column:
+    """Whether ``offset`` is set in its bucket's part of a bitmap; false without a part."""
+    position = F.bitmap_bit_position(offset + 1)
+    byte = F.conv(F.hex(F.substring(bits, F.shiftright(position, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.call_function("shiftright", byte, F.pmod(position, F.lit(8)).cast("int")) % 2 == 1, F.lit(False))
+
+
 def running_counts(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
     """One row per new view: ``window_col, uv, user_id, event_ms``; uv runs 1..k per window."""
     firsts = first_sightings(views, offset, window_col)
@@ -79,12 +107,16 @@ def running_counts(views: DataFrame, offset: OffsetFn, window_col: str = "window
     )
 
 
-def _users_by_bit(views: DataFrame, offset: OffsetFn, window_col: str) -> DataFrame:
-    """Each (window, user) with its views and ``place`` among the users of its bit.
+def users_by_bit(
+    views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms", number: Column | None = None
+) -> DataFrame:
+    """Each (window, user) with its ``views`` and ``place`` among the users of its bit.
 
-    The user at place 1 set the bit; all others of the bit came later.
+    The user at place 1 set the bit; all others of the bit came later. ``number`` adds up the
+    views where a row of ``views`` stands for several.
     """
-    users = views.groupBy(window_col, "user_id").agg(F.min("event_ms").alias("event_ms"), F.count(F.lit(1)).alias("views"))
+    number = F.count(F.lit(1)) if number is None else number
+    users = views.groupBy(window_col, "user_id").agg(F.min("event_ms").alias("event_ms"), number.alias("views"))
     order = Window.partitionBy(window_col, "bit_offset").orderBy("event_ms", "user_id")
     return users.withColumn("bit_offset", offset(F.col("user_id"))).withColumn("place", F.row_number().over(order))
 
@@ -95,7 +127,7 @@ def _copies(count: Column) -> Column:
     return F.transform(pieces, lambda i: F.least(count - i * COPIES_AT_ONCE, F.lit(COPIES_AT_ONCE).cast("bigint")))
 
 
-def _repeated(df: DataFrame, count: Column) -> DataFrame:
+def repeated_rows(df: DataFrame, count: Column) -> DataFrame:
     """Each row of ``df`` as often as ``count`` (at least 1) says, written out in bounded pieces."""
     pieces = df.withColumn("_piece", F.explode(_copies(count)))
     return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_piece").cast("int")))).drop("_piece", "_copy")
@@ -108,9 +140,9 @@ def repeat_views(views: DataFrame, offset: OffsetFn, window_col: str = "window_e
     view of a user whose bit another user set earlier: all views of a user, less one if the
     user set the bit.
     """
-    users = _users_by_bit(views, offset, window_col)
+    users = users_by_bit(views, offset, window_col)
     repeats = users.withColumn("n", F.col("views") - (F.col("place") == 1).cast("int")).where(F.col("n") > 0)
-    return _repeated(repeats, F.col("n")).select(window_col, "user_id", F.lit(REPEAT_TAG).alias("tag"))
+    return repeated_rows(repeats, F.col("n")).select(window_col, "user_id", F.lit(REPEAT_TAG).alias("tag"))
 
 
 def numbered_views(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
@@ -124,10 +156,10 @@ def numbered_views(views: DataFrame, offset: OffsetFn, window_col: str = "window
     columns = [window_col, "event_ms", "user_id"]
     new = joined.where(F.col("uv").isNotNull()).select(*columns, "uv", F.lit(None).cast("string").alias("tag"))
     return new.unionByName(
-        _repeated(repeats, F.col("n")).select(*columns, F.lit(None).cast("bigint").alias("uv"), F.lit(REPEAT_TAG).alias("tag"))
+        repeated_rows(repeats, F.col("n")).select(*columns, F.lit(None).cast("bigint").alias("uv"), F.lit(REPEAT_TAG).alias("tag"))
     )
 
 
 def lost_visitors(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:
     """Users who viewed in a window but never set a bit there: ``window_col, user_id, bit_offset``."""
-    return _users_by_bit(views, offset, window_col).where(F.col("place") > 1).select(window_col, "user_id", "bit_offset")
+    return users_by_bit(views, offset, window_col).where(F.col("place") > 1).select(window_col, "user_id", "bit_offset")

@@ -1,176 +1,113 @@
 """Streaming bitmap visitor counts: running counts, repeat records and a latest-count table.
 
 Each view (behaviour field ``pv`` as written) tests and sets its user's bit in its hour's
-bitmap. The bitmap is state kept by Spark per (hour, bucket of ``2^bucket_bits`` offsets)
-in ``applyInPandasWithState``, so one hour's bitmap is spread over many keys and tasks, and
-each key holds a small bitmap (8 KiB by default) that is dropped when the hour closes.
+bitmap. A micro-batch is first reduced to one row per hour and user, with the number of
+views, so a user with a million views costs as much as any other. Those rows are then held
+against the bitmaps of the open hours, which are kept between batches in a
+:class:`VersionedTable`: parts of 4 KB, merged with Spark's bitmap functions. The bits of an
+hour are also its running total.
 
 An hour closes once the largest event time seen reaches its end; later views for it are
-dropped. Spark drops rows behind the watermark before they reach the state function, so
-the watermark is put on the hour's end with one hour of delay: it passes an hour's end
-exactly when the event time does, and rows of open hours are kept.
-
-New views are numbered per hour in ``foreachBatch`` (event time, then user id), continuing
-from the running totals of earlier batches; the totals record the batch that wrote them,
-so that a retried batch neither skips nor recounts a view.
+dropped and its bitmap is no longer kept. New views are numbered per hour (event time, then
+user id), continuing from the bits already set. Every output is written per batch and
+the state that a batch starts from stays readable, so a repeated batch counts nothing twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickpulse.functions.hashing import DEFAULT_BITS, bit_offset
 from clickpulse.functions.time import MS_PER_HOUR, tumbling_end_ms
 from clickpulse.operators.parse import parse_behavior
 from clickpulse.operators.sequence import number_within_groups
-from clickpulse.operators.visitors import NUMBERING_BLOCK_MS, REPEAT_TAG
+from clickpulse.operators.visitors import (
+    NUMBERING_BLOCK_MS,
+    REPEAT_TAG,
+    bit_is_set,
+    merged_bitmaps,
+    offset_bucket,
+    repeated_rows,
+    users_by_bit,
+    window_bitmaps,
+)
 from clickpulse.plans.behavior import VIEW
 from clickpulse.plans.visitors import latest_stored_counts
-from clickpulse.streaming.jobs import counted_only
+from clickpulse.sources.versions import VersionedTable, read_latest
+from clickpulse.streaming.jobs import start_with_handler
 from clickpulse.streaming.sinks import write_batch
-from clickpulse.udf_shipping import ship_by_value
-
-DEFAULT_BUCKET_BITS = 16
-FLAGGED_SCHEMA = "window_end_ms bigint, event_ms bigint, user_id bigint, is_new boolean"
-
-
-def _flag_views(bucket_bits: int):
-    mask = (1 << bucket_bits) - 1
-    n_bytes = (1 << bucket_bits) // 8
-
-    def flag(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        window_end_ms = int(key[0])
-        if window_end_ms <= state.getCurrentWatermarkMs():
-            # The hour closed in an earlier batch: its views are dropped, as late rows.
-            for _ in batches:
-                pass
-            return
-        bitmap = (
-            np.frombuffer(state.get[0], dtype=np.uint8).copy() if state.exists else np.zeros(n_bytes, dtype=np.uint8)
-        )
-        views = pd.concat(list(batches), ignore_index=True).sort_values(["event_ms", "user_id"], kind="stable")
-        local = (views["bit_offset"].to_numpy() & mask).astype(np.int64)
-        already = (bitmap[local >> 3] >> (local & 7).astype(np.uint8)) & 1
-        first_here = ~pd.Series(local).duplicated().to_numpy()
-        is_new = (already == 0) & first_here
-        fresh = local[is_new]
-        np.bitwise_or.at(bitmap, fresh >> 3, (1 << (fresh & 7)).astype(np.uint8))
-        state.update((bitmap.tobytes(),))
-        state.setTimeoutTimestamp(window_end_ms)
-        yield pd.DataFrame(
-            {
-                "window_end_ms": window_end_ms,
-                "event_ms": views["event_ms"].to_numpy(),
-                "user_id": views["user_id"].to_numpy(),
-                "is_new": is_new,
-            }
-        )
 
-    return flag
-
-
-def flagged_views_stream(lines: DataFrame, bits: int = DEFAULT_BITS, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
-    """Every view of a behaviour line stream with ``is_new``: whether it set a new bit."""
-    if not 3 <= bucket_bits <= 24 or (1 << bucket_bits) > bits:
-        raise ValueError("bucket_bits must be between 3 and 24 and at most log2(bits)")
-    rows = parse_behavior(lines).where(F.col("valid"))
-    rows = rows.withColumn("window_end_ms", tumbling_end_ms(F.col("event_ms"), MS_PER_HOUR)).withColumn(
-        "window_end", F.timestamp_millis("window_end_ms")
-    )
-    rows = rows.withWatermark("window_end", "1 hour")
-    views = counted_only(rows, F.col("behavior_raw") == F.lit(VIEW), "window_end")
-    views = views.select(
-        "window_end_ms",
-        "window_end",
-        "event_ms",
-        "user_id",
-        bit_offset(F.col("user_id"), bits).alias("bit_offset"),
-    ).withColumn("bucket", F.shiftright(F.col("bit_offset"), bucket_bits))
-    ship_by_value()
-    return views.groupBy("window_end_ms", "bucket").applyInPandasWithState(
-        _flag_views(bucket_bits),
-        outputStructType=FLAGGED_SCHEMA,
-        stateStructType="bits binary",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+# Batches whose bits are added one by one before the open hours' bitmaps are written anew.
+BITMAP_CHANGES = 8
+BITMAPS = "window_end_ms bigint, bucket bigint, bits binary"
+COUNTS = "window_end_ms bigint, uv bigint, updated_at timestamp"
 
 
 def seed_count_table(spark: SparkSession, store: DataFrame, table: str) -> None:
-    """Start the readable count table from the stored counts: one partition per window."""
-    latest_stored_counts(store).select("uv", "updated_at", F.lit(-1).cast("bigint").alias("batch_id"), "window_end_ms") \
-        .write.mode("overwrite").partitionBy("window_end_ms").parquet(table)
+    """Start the readable count table from the stored counts."""
+    counts = VersionedTable(table, COUNTS)
+    counts.write(latest_stored_counts(store).select("window_end_ms", "uv", "updated_at"), -1, counts.latest(spark, -1))
 
 
-def running_counts_handler(out_dir: str, count_table: str | None = None):
-    """``foreachBatch`` handler: number new views, write repeats, update the count tables.
+def _update_counts(spark: SparkSession, fresh: DataFrame, table: str, batch_id: int) -> None:
+    """Replace the counts of the windows in ``fresh``; readers see all of them change at once."""
+    counts = VersionedTable(table, COUNTS)
+    before = counts.latest(spark, batch_id)
+    kept = counts.rows(spark, before).join(fresh.select("window_end_ms"), "window_end_ms", "left_anti")
+    rows = kept.unionByName(fresh.select("window_end_ms", "uv", F.current_timestamp().alias("updated_at")))
+    counts.write(rows.coalesce(1), batch_id, before)
 
-    Running totals live in ``<out_dir>/totals``, one partition per hour holding the count,
-    the batch that wrote it and the count before that batch. A batch reads only the hours
-    it touches (a handful), continues their numbering, and rewrites only those partitions;
-    a retried batch finds its own earlier write and starts again from the count before it.
-    """
-    running = f"{out_dir}/running"
-    repeats = f"{out_dir}/repeats"
-    totals = f"{out_dir}/totals"
+
+def running_counts_handler(out_dir: str, count_table: str | None = None, bits: int = DEFAULT_BITS):
+    """``foreachBatch`` handler of parsed behaviour lines (``valid, event_ms, behavior_raw, user_id``)."""
+    state = VersionedTable(f"{out_dir}/bitmaps", BITMAPS, BITMAP_CHANGES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        write_batch(
-            batch.where(~F.col("is_new")).select("window_end_ms", "user_id", F.lit(REPEAT_TAG).alias("tag")),
-            repeats,
-            batch_id,
+        before = state.latest(spark, batch_id)
+        seen = before.notes[0] if before else None
+        timed = batch.where(F.col("valid") & F.col("event_ms").isNotNull()).withColumn("window_end_ms", tumbling_end_ms(F.col("event_ms"), MS_PER_HOUR))
+        is_view = F.col("behavior_raw") == F.lit(VIEW)
+        if seen is not None:
+            is_view &= F.col("window_end_ms") > F.lit(seen)
+        per_user = (
+            timed.groupBy("window_end_ms", F.when(is_view, F.col("user_id")).alias("user_id"), F.coalesce(is_view, F.lit(False)).alias("is_view"))
+            .agg(F.min("event_ms").alias("event_ms"), F.max("event_ms").alias("last_ms"), F.count(F.lit(1)).alias("views"))
+            .persist()
         )
-        new = batch.where(F.col("is_new")).select("window_end_ms", "event_ms", "user_id")
-        touched = [row[0] for row in new.select("window_end_ms").distinct().collect()]
-        if not touched:
-            batch.unpersist()
-            return
-        try:
-            stored = spark.read.option("basePath", totals).parquet(
-                f"{totals}/window_end_ms={{{','.join(str(w) for w in touched)}}}"
-            )
-            bases = stored.select(
-                "window_end_ms",
-                F.when(F.col("batch_id") == F.lit(batch_id), F.col("uv_before")).otherwise(F.col("uv")).alias("base"),
-            )
-        except AnalysisException:
-            bases = spark.createDataFrame([], "window_end_ms bigint, base bigint")
-        numbered = number_within_groups(new, "window_end_ms", ["event_ms", "user_id"], "k", NUMBERING_BLOCK_MS)
-        counted = numbered.join(bases, "window_end_ms", "left").select(
-            "window_end_ms", (F.coalesce(F.col("base"), F.lit(0)) + F.col("k")).alias("uv"), "user_id"
+        newest = per_user.agg(F.max("last_ms")).first()[0]
+        newest = max((t for t in (seen, newest) if t is not None), default=None)
+        stored = merged_bitmaps(state.rows(spark, before), "window_end_ms")
+        if seen is not None:
+            stored = stored.where(F.col("window_end_ms") > F.lit(seen))
+        users = users_by_bit(per_user.where("is_view"), lambda user: bit_offset(user, bits), number=F.sum("views"))
+        users = users.withColumn("bucket", offset_bucket(F.col("bit_offset"))).join(stored, ["window_end_ms", "bucket"], "left")
+        is_new = (F.col("place") == 1) & ~bit_is_set(F.col("bits"), F.col("bit_offset"))
+        users = users.withColumn("is_new", is_new).drop("bits").persist()
+
+        repeats = users.withColumn("n", F.col("views") - F.col("is_new").cast("int")).where("n > 0")
+        repeats = repeated_rows(repeats, F.col("n")).select("window_end_ms", "user_id", F.lit(REPEAT_TAG).alias("tag"))
+        write_batch(repeats, f"{out_dir}/repeats", batch_id)
+        new = users.where("is_new")
+        bases = stored.groupBy("window_end_ms").agg(F.sum(F.bitmap_count("bits")).alias("base"))
+        numbered = number_within_groups(new.select("window_end_ms", "event_ms", "user_id"), "window_end_ms", ["event_ms", "user_id"], "k", NUMBERING_BLOCK_MS)
+        running = numbered.join(bases, "window_end_ms", "left").select(
+            "window_end_ms", (F.coalesce("base", F.lit(0)) + F.col("k")).alias("uv"), "user_id"
         )
-        write_batch(counted, running, batch_id)
-        batch.unpersist()
-        # Read back what was written, so the totals do not depend on the partitions they replace.
-        written = spark.read.parquet(f"{running}/batch_id={batch_id}")
-        new_totals = written.groupBy("window_end_ms").agg(
-            F.max("uv").alias("uv"), (F.min("uv") - 1).alias("uv_before")
-        ).select("uv", F.lit(batch_id).cast("bigint").alias("batch_id"), "uv_before", "window_end_ms")
-        new_totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "window_end_ms"
-        ).parquet(totals)
+        write_batch(running, f"{out_dir}/running", batch_id)
         if count_table:
-            touched_counts = spark.read.option("basePath", totals).parquet(
-                f"{totals}/window_end_ms={{{','.join(str(w) for w in touched)}}}"
-            )
-            touched_counts.select(
-                "uv", F.current_timestamp().alias("updated_at"), "batch_id", "window_end_ms"
-            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_end_ms").parquet(
-                count_table
-            )
+            written = spark.read.schema("window_end_ms bigint, uv bigint, user_id bigint").parquet(f"{out_dir}/running/batch_id={batch_id}")
+            _update_counts(spark, written.groupBy("window_end_ms").agg(F.max("uv").alias("uv")), count_table, batch_id)
+        changed = window_bitmaps(new)
+        if state.whole_is_due(before):
+            changed = merged_bitmaps(stored.select("window_end_ms", "bucket", "bits").unionByName(changed), "window_end_ms")
+        if newest is not None:
+            changed = changed.where(F.col("window_end_ms") > F.lit(newest))
+        state.write(changed, batch_id, before, (newest,))
+        users.unpersist()
+        per_user.unpersist()
 
     return handle
 
@@ -185,18 +122,13 @@ def start_running_visitors(
 ) -> StreamingQuery:
     """Write running counts to ``<out_dir>/running`` and repeats to ``<out_dir>/repeats``.
 
-    With ``count_table``, also keep the latest count per touched window there, overwriting
-    only those windows' partitions.
+    With ``count_table``, also keep the latest count per window there, for
+    :func:`read_count_table` at any time.
     """
-    writer = (
-        flagged_views_stream(lines, bits)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(running_counts_handler(out_dir, count_table))
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    rows = parse_behavior(lines).select("valid", "event_ms", "behavior_raw", "user_id")
+    return start_with_handler(rows, running_counts_handler(out_dir, count_table, bits), checkpoint, trigger)
 
 
 def read_count_table(spark: SparkSession, table: str) -> DataFrame:
-    """The readable latest counts: ``window_end_ms, uv`` (plus ``updated_at`` and ``batch_id``)."""
-    return spark.read.parquet(table)
+    """The newest complete counts: ``window_end_ms, uv, updated_at``."""
+    return read_latest(spark, table, COUNTS)
