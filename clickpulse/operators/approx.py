@@ -1,59 +1,21 @@
 """Bounded-memory summaries: heavy hitters per group, mergeable distinct-count sketches.
 
-Heavy hitters use the Misra-Gries summary, which is mergeable: each task folds its rows,
-batch by batch, into at most ``k`` counters per group (every counter an underestimate by
-at most ``rows / (k + 1)``), and summing the task summaries per (group, key) keeps that
-bound for the whole group. Memory per task is ``k`` counters per group it sees, whatever
-the data size; the shuffle carries at most ``k`` rows per group and task.
-
-Distinct counts use Spark's HyperLogLog sketch aggregates, which merge without rereading
-rows, so hourly sketches roll up to days and to the whole period.
+Both use Spark's sketch aggregates, which combine in every task before the shuffle and keep
+a fixed number of entries per group, whatever the data size. Distinct-count sketches merge
+without rereading rows, so hourly sketches roll up to days and to the whole period.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.udf_shipping import ship_by_value
-
 # HLL sketch size: 2^14 registers, about 0.8 % standard error.
 DEFAULT_LG_K = 14
-
-
-def _fold(summary: pd.Series | None, counts: pd.Series, k: int) -> pd.Series:
-    merged = counts if summary is None else summary.add(counts, fill_value=0)
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
-
-
-def misra_gries(df: DataFrame, group_col: str, key_col: str, counters: int) -> DataFrame:
-    """Per task and group, a Misra-Gries summary with ``counters`` counters, summed over tasks.
-
-    Returns ``group_col, key_col, est`` with ``count - rows/(counters+1) <= est <= count``.
-    ``group_col`` and ``key_col`` must be 64-bit integers.
-    """
-    out_schema = f"{group_col} bigint, {key_col} bigint, est bigint"
-    ship_by_value()
-
-    def summarize(batches):
-        summaries: dict[int, pd.Series] = {}
-        for pdf in batches:
-            for group, part in pdf.groupby(group_col, sort=False):
-                summaries[group] = _fold(summaries.get(group), part[key_col].value_counts(), counters)
-        for group, summary in summaries.items():
-            yield pd.DataFrame(
-                {group_col: group, key_col: summary.index.astype("int64"), "est": summary.to_numpy().astype("int64")}
-            )
-
-    partial = df.select(group_col, key_col).mapInPandas(summarize, out_schema)
-    return partial.groupBy(group_col, key_col).agg(F.sum("est").cast("bigint").alias("est"))
+# A frequent-items sketch that tracks m items is off by at most this share of the rows, over m.
+ITEM_SKETCH_ERROR = 3.5
 
 
 def heavy_hitters(
@@ -67,18 +29,19 @@ def heavy_hitters(
     """Keys holding at least ``support`` of their group's rows, with counts within ``error``.
 
     Every key with ``count >= support * N`` is reported, no key with
-    ``count < (support - error) * N``, and ``count - error * N <= est <= count`` (``N`` the
+    ``count < (support - error) * N``, and ``count <= est <= count + error * N`` (``N`` the
     group's rows). Returns ``group_col, key_col, out_col``.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    counters = max(1, math.ceil(1 / error) - 1)
-    estimates = misra_gries(df, group_col, key_col, counters)
-    totals = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        estimates.join(totals, group_col)
-        .where(F.col("est") >= F.lit(support - error) * F.col("_rows"))
-        .select(group_col, key_col, F.col("est").alias(out_col))
+    # No more keys than this can reach the reported share.
+    reported = math.ceil(1 / (support - error))
+    tracked = max(math.ceil(ITEM_SKETCH_ERROR / error), reported)
+    top = F.call_function("approx_top_k", F.col(key_col), F.lit(reported), F.lit(tracked))
+    summed = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_rows"), top.alias("_top"))
+    items = summed.select(group_col, "_rows", F.explode("_top").alias("_item"))
+    return items.where(F.col("_item.count") >= F.lit(support) * F.col("_rows")).select(
+        group_col, F.col("_item.item").alias(key_col), F.col("_item.count").alias(out_col)
     )
 
 

@@ -8,15 +8,15 @@ send the job back to the raw lines.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import utc_date
 from clickpulse.operators.parse import BEHAVIOR_COLUMNS
 from clickpulse.plans import access, behavior, marketing, visitors
-from clickpulse.sources.sinks import upsert_partitions, write_table
+from clickpulse.sources.sinks import write_table
 from clickpulse.sources.tables import access_log_records, behavior_lines, visitor_count_store
+from clickpulse.sources.versions import VersionedTable, read_latest
 
 
 def ingest_behavior(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -115,19 +115,21 @@ def run_channel_counts(spark: SparkSession, data_dir: str, out_dir: str, size_ms
 
 
 def run_latest_visitor_counts(spark: SparkSession, data_dir: str, table: str) -> dict:
-    """Upsert this run's hourly bitmap counts into the count table at ``table``.
+    """Merge this run's hourly bitmap counts into the versioned count table at ``table``.
 
-    The table is partitioned by ``window_end_ms``; only the windows this run computed are
-    rewritten. When the table does not exist yet it starts from the stored count rows.
+    The windows that this run computed are replaced, the others stay. Readers
+    (:func:`read_visitor_counts`) see the counts before or after the run, never a mixture. When
+    the table does not exist yet it starts from the stored count rows.
     """
+    counts = VersionedTable(table, visitors.COUNT_TABLE)
+    before = counts.latest(spark)
+    current = counts.rows(spark, before) if before else visitor_count_store(spark, data_dir)
     fresh = visitors.bitmap_visitors(spark, data_dir)
-    try:
-        current = spark.read.parquet(table)
-    except AnalysisException:
-        current = None
-    if current is None:
-        seeded = visitors.latest_stored_counts(visitor_count_store(spark, data_dir))
-        write_table(seeded.select("uv", "updated_at", "window_end_ms"), table, ["window_end_ms"])
-    rows = fresh.select("uv", F.current_timestamp().alias("updated_at"), "window_end_ms")
-    upsert_partitions(rows, table, ["window_end_ms"])
-    return {"windows_written": fresh.count()}
+    merged = visitors.merge_latest_counts(current, fresh).select("window_end_ms", "uv", "updated_at")
+    counts.write(merged, before.number + 1 if before else 0, before)
+    return {"windows": read_visitor_counts(spark, table).count()}
+
+
+def read_visitor_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete counts: ``window_end_ms, uv, updated_at``."""
+    return read_latest(spark, table, visitors.COUNT_TABLE)

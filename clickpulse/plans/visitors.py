@@ -7,17 +7,30 @@ bit ``bit_offset(user_id)`` of an hourly 2^29-bit bitmap, so it can only underco
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.hashing import DEFAULT_BITS, DEFAULT_SEED, bit_offset
-from clickpulse.functions.time import MS_PER_HOUR, tumbling_end_ms, utc_date_text
+from clickpulse.functions.time import MS_PER_HOUR, tumbling_end_ms, utc_date, utc_date_text
 from clickpulse.operators.approx import distinct_sketch, heavy_hitters, sketch_estimate
-from clickpulse.operators.visitors import bitmap_distinct, lost_visitors, numbered_views, repeat_views, running_counts
+from clickpulse.operators.visitors import (
+    bitmap_distinct,
+    lost_visitors,
+    merged_bitmaps,
+    numbered_views,
+    repeat_views,
+    running_counts,
+    window_bitmaps,
+)
 from clickpulse.plans.behavior import hourly_views, views
+from clickpulse.session import checkpoint_root
 from clickpulse.sources.tables import visitor_count_store
 
 SMALL_BITS = 64
+# Columns of the count table that runs and streams keep up to date.
+COUNT_TABLE = "window_end_ms bigint, uv bigint, updated_at timestamp"
 
 
 def offset_of(bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED):
@@ -71,6 +84,34 @@ def bitmap_lost_visitors(spark: SparkSession, data_dir: str, bits: int = DEFAULT
     return lost_visitors(bitmap_views(spark, data_dir), offset_of(bits))
 
 
+def write_visitor_bitmaps(spark: SparkSession, data_dir: str, table: str, bits: int = DEFAULT_BITS) -> None:
+    """Write each hour's visitor bitmap to ``table``: ``window_end_ms, bucket, bits``, 4 KB a part."""
+    users = bitmap_views(spark, data_dir).select("window_end_ms", "user_id").distinct()
+    offsets = users.select("window_end_ms", bit_offset(F.col("user_id"), bits).alias("bit_offset"))
+    window_bitmaps(offsets).write.mode("overwrite").parquet(table)
+
+
+def bitmap_rollup(bitmaps: DataFrame) -> DataFrame:
+    """Visitors per UTC date and over all, from stored hourly bitmaps alone: ``period, uv``.
+
+    A visitor of several hours or days counts once in each period.
+    """
+    day = utc_date(F.col("window_end_ms") - F.lit(MS_PER_HOUR)).cast("string")
+    days = merged_bitmaps(bitmaps.withColumn("period", day), "period")
+    total = merged_bitmaps(days.withColumn("all", F.lit("all")), "all").withColumnRenamed("all", "period")
+    return days.unionByName(total).groupBy("period").agg(F.sum(F.bitmap_count("bits")).alias("uv"))
+
+
+def bitmap_visitor_rollup(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the hourly visitor bitmaps, then count days and the whole period from them.
+
+    Without ``table`` the bitmaps go to a folder of their own under the checkpoint folder.
+    """
+    table = table or f"{checkpoint_root(spark)}/visitor-bitmaps-{uuid.uuid4().hex}"
+    write_visitor_bitmaps(spark, data_dir, table)
+    return bitmap_rollup(spark.read.parquet(table))
+
+
 def visitor_metrics_hourly(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS) -> DataFrame:
     """Per hour: views, exact visitors, bitmap visitors and repeats side by side.
 

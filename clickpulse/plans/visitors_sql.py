@@ -63,3 +63,13 @@ SELECT window_end_ms, event_time, user_id, NULL, 'duplicated' FROM (
 """ + _bitmap_views(1 << 29) + """
 SELECT window_end_ms, make_timestamp(event_ms * 1000) AS event_time, user_id FROM ordered WHERE k > 1)
 """
+
+BITMAP_VISITOR_ROLLUP_SQL = _bitmap_views(1 << 29) + """
+, days AS (
+  SELECT CASE WHEN year(make_timestamp(event_ms * 1000)) > 9999 THEN '+' ELSE '' END
+         || year(make_timestamp(event_ms * 1000)) || strftime(make_timestamp(event_ms * 1000), '-%m-%d') AS period, bit_offset
+  FROM bv
+)
+SELECT period, count(DISTINCT bit_offset) AS uv FROM days GROUP BY 1
+UNION ALL SELECT 'all', count(DISTINCT bit_offset) FROM days HAVING count(*) > 0
+"""

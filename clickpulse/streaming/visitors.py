@@ -34,7 +34,7 @@ from clickpulse.operators.visitors import (
     window_bitmaps,
 )
 from clickpulse.plans.behavior import VIEW
-from clickpulse.plans.visitors import latest_stored_counts
+from clickpulse.plans.visitors import COUNT_TABLE, latest_stored_counts
 from clickpulse.sources.versions import VersionedTable, read_latest
 from clickpulse.streaming.jobs import start_with_handler
 from clickpulse.streaming.sinks import write_batch
@@ -42,18 +42,17 @@ from clickpulse.streaming.sinks import write_batch
 # Batches whose bits are added one by one before the open hours' bitmaps are written anew.
 BITMAP_CHANGES = 8
 BITMAPS = "window_end_ms bigint, bucket bigint, bits binary"
-COUNTS = "window_end_ms bigint, uv bigint, updated_at timestamp"
 
 
 def seed_count_table(spark: SparkSession, store: DataFrame, table: str) -> None:
     """Start the readable count table from the stored counts."""
-    counts = VersionedTable(table, COUNTS)
+    counts = VersionedTable(table, COUNT_TABLE)
     counts.write(latest_stored_counts(store).select("window_end_ms", "uv", "updated_at"), -1, counts.latest(spark, -1))
 
 
 def _update_counts(spark: SparkSession, fresh: DataFrame, table: str, batch_id: int) -> None:
     """Replace the counts of the windows in ``fresh``; readers see all of them change at once."""
-    counts = VersionedTable(table, COUNTS)
+    counts = VersionedTable(table, COUNT_TABLE)
     before = counts.latest(spark, batch_id)
     kept = counts.rows(spark, before).join(fresh.select("window_end_ms"), "window_end_ms", "left_anti")
     rows = kept.unionByName(fresh.select("window_end_ms", "uv", F.current_timestamp().alias("updated_at")))
@@ -131,4 +130,4 @@ def start_running_visitors(
 
 def read_count_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete counts: ``window_end_ms, uv, updated_at``."""
-    return read_latest(spark, table, COUNTS)
+    return read_latest(spark, table, COUNT_TABLE)
