@@ -255,8 +255,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # One row per component; rows without words have none and stand for themselves.
     alone = F.isnull("component").alias("alone")
     kept = rows.groupBy(F.coalesce("component", "row_hash"), alone).agg(F.min("row_hash").alias("row_hash"))
-    hashed = docs.withColumn("_row_hash", F.xxhash64("doc_id", "text"))
-    return hashed.join(kept, F.col("_row_hash") == F.col("row_hash"), "left_semi").dropDuplicates(["_row_hash"]).drop("_row_hash")
+    # The whole row travels in one column, so its names cannot clash with the hash.
+    hashed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.xxhash64("doc_id", "text").alias("row_hash"))
+    return hashed.join(kept, "row_hash", "left_semi").dropDuplicates(["row_hash"]).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

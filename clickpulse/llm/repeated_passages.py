@@ -6,20 +6,20 @@ only: of the 100-byte strings inside a 400-byte window, the one with the smalles
 window's anchor. Equal windows have their anchor at the same place, so two of them meet as
 neighbours among the sorted suffixes of their anchors.
 
-1. Anchors are listed, and those whose 100 bytes occur only once are set aside.
-2. Each task sorts its remaining suffixes into runs and sends them front-coded, by range.
+1. Anchor strings are counted. Those found more than once go into a bitmap of bounded size.
+2. Each task finds its anchors again, sorts the suffixes of those in the bitmap into runs and
+   sends them front-coded, by range. No table of anchors is joined with the texts.
 3. Each range merges its runs with a tournament that never compares a known prefix again.
    The prefixes shared by neighbours, with the bytes before the anchors, tell which windows
    around an anchor have an equal elsewhere.
 
-Passages can be measured in words instead. The same sort then looks for the shortest string
-that so many words can make, and windows of whole words inside what it finds are compared.
+Passages can be measured in words instead: every word is replaced by a code of four bytes, and
+the same sort looks for equal windows of codes.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.merge_runs import merge_front_coded, shared_prefixes
-from clickpulse.llm.shingles import mix, text_slices
+from clickpulse.llm.shingles import WordHasher, mix, text_slices
 from clickpulse.llm.staging import map_sorted_groups, read_table, saved_table
 from clickpulse.udf_shipping import ship_by_value
 
@@ -35,10 +35,9 @@ MATCH_BYTES = 400
 ANCHOR_BYTES = 100
 # A passage measured in words is cut if it has more than this many.
 PASSAGE_WORDS = 50
-# Anchor length for such passages, which can be much shorter than 400 bytes.
-WORD_ANCHOR_BYTES = 40
-# In UTF-8: a run without white space, or one character of a script written without spaces.
-_WORD = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|[^\s\xe3-\xe9]+")
+# Bytes of a word's code, and words in an anchor of such passages.
+CODE_BYTES = 4
+ANCHOR_WORDS = 12
 # Suffixes sorted at once by a task.
 RUN_SUFFIXES = 50_000
 # Suffixes merged at once, about: the number of ranges follows from it.
@@ -46,6 +45,10 @@ RANGE_SUFFIXES = 20_000
 # An anchor string found more often than this would fill a range by itself. Its windows are
 # counted by digest instead, which combines before it shuffles.
 COMMON_ANCHOR = 100_000
+# The bitmap of repeated anchor strings has about this many bits for each, and at most 2 ** 28
+# (32 MB). A fuller one only lets more suffixes be sorted.
+BITS_PER_ANCHOR = 16
+MAX_BITMAP = 28
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -102,19 +105,36 @@ class AnchorFinder:
         return owner, place - base, first - base, last - base, mix(grams[place] ^ _BASE)
 
 
-def _list_anchors(match_bytes: int, anchor_bytes: int):
+def _count_anchors(match_bytes: int, anchor_bytes: int):
+    """Arrow function: texts to the hashes of their anchor strings, counted slice by slice."""
+
     def run(batches):
         finder = AnchorFinder(match_bytes, anchor_bytes)
         for batch in batches:
-            hashes, sizes = (batch.column(i).to_numpy() for i in (1, 2))
-            for row, data, offsets in text_slices(batch.column(0)):
-                owner, place, low, high, gram = finder.find(data, offsets)
-                columns = [hashes[row + owner], sizes[row + owner], gram.view(np.int64), *(c.astype(np.int32) for c in (place, low, high))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*TEXT_KEY, "gram", "place", "low", "high"])
+            for _, data, offsets in text_slices(batch.column(0)):
+                grams, uses = np.unique(finder.find(data, offsets)[4], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(uses)], names=["gram", "uses"])
 
     return run
 
 
+class GramSet:
+    """A bitmap of anchor hashes; it may hold a few that were not put in, and misses none."""
+
+    def __init__(self, grams: DataFrame, size: int):
+        self.bits = min(max((size * BITS_PER_ANCHOR).bit_length(), 15), MAX_BITMAP)
+        bit = F.shiftrightunsigned("gram", 64 - self.bits) + 1
+        parts = grams.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        self.bitmap = np.zeros((1 << self.bits) // 8, np.uint8)
+        for part in parts.collect():
+            start = (part["part"] - 1) * len(part["bits"])
+            self.bitmap[start : start + len(part["bits"])] = np.frombuffer(part["bits"], np.uint8)
+
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        bits = grams >> np.uint64(64 - self.bits)
+        return (self.bitmap[(bits >> np.uint64(3)).astype(np.int64)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 _RUN_SCHEMA = (
     "range int, shared array<int>, rests array<binary>, lefts array<binary>, "
     "text_hash array<bigint>, n_bytes array<int>, place array<int>"
@@ -143,22 +163,24 @@ def _sorted_run(suffixes: list[tuple], match_bytes: int, range_bits: int) -> pa.
     )
 
 
-def _sort_suffixes(match_bytes: int, range_bits: int):
-    """Arrow function: texts with their anchors to front-coded runs of suffixes."""
+def _sort_suffixes(match_bytes: int, anchor_bytes: int, range_bits: int, wanted):
+    """Arrow function: texts to front-coded runs of the suffixes of their ``wanted`` anchors."""
 
     def run(batches):
+        finder = AnchorFinder(match_bytes, anchor_bytes)
         suffixes: list[tuple] = []
         for batch in batches:
             hashes, sizes = (batch.column(i).to_pylist() for i in (1, 2))
-            anchors = batch.column(3)
-            ends = anchors.offsets.to_numpy()
-            place, low, high, gram = (column.to_pylist() for column in anchors.values.flatten())
             for row, data, offsets in text_slices(batch.column(0)):
-                for i in range(len(offsets) - 1):
-                    text = data[offsets[i] : offsets[i + 1]].tobytes()
-                    for j in range(ends[row + i], ends[row + i + 1]):
-                        suffix = (gram[j] % (1 << 64)).to_bytes(_GRAM_BYTES) + text[place[j] : high[j] + match_bytes]
-                        suffixes.append((suffix, text[low[j] : place[j]][::-1], hashes[row + i], sizes[row + i], place[j]))
+                anchors = finder.find(data, offsets)
+                keep = wanted(anchors[4])
+                owner, place, low, high, gram = (a[keep].tolist() for a in anchors)
+                text, last = b"", -1
+                for i, at, first, end, key in zip(owner, place, low, high, gram):
+                    if i != last:
+                        text, last = data[offsets[i] : offsets[i + 1]].tobytes(), i
+                    suffix = key.to_bytes(_GRAM_BYTES) + text[at : end + match_bytes]
+                    suffixes.append((suffix, text[first:at][::-1], hashes[row + i], sizes[row + i], at))
                     if len(suffixes) >= RUN_SUFFIXES:
                         yield _sorted_run(suffixes, match_bytes, range_bits)
                         suffixes = []
@@ -223,38 +245,40 @@ def _merge_range(match_bytes: int):
     return run
 
 
-def _window_digests(match_bytes: int):
-    """Arrow function: texts with anchors to one digest per window of each anchor."""
+def _window_digests(match_bytes: int, anchor_bytes: int, step: int, wanted):
+    """Arrow function: texts to one digest per window, every ``step`` bytes, around their ``wanted`` anchors."""
 
     def run(batches):
+        finder = AnchorFinder(match_bytes, anchor_bytes)
         for batch in batches:
-            for text, text_hash, n_bytes, anchors in zip(batch.column(0), *(batch.column(i).to_pylist() for i in (1, 2, 3))):
-                text = text.as_py().encode()
-                starts = [start for a in anchors for start in range(a["low"], a["high"] + 1)]
-                digests = [hashlib.blake2b(text[s : s + match_bytes], digest_size=16).digest() for s in starts]
-                columns = [pa.array(digests, pa.binary()), pa.array([text_hash] * len(starts), pa.int64())]
-                columns += [pa.array([n_bytes] * len(starts), pa.int32()), pa.array(starts, pa.int32())]
+            hashes, sizes = (batch.column(i).to_numpy() for i in (1, 2))
+            for row, data, offsets in text_slices(batch.column(0)):
+                owner, _, low, high, gram = finder.find(data, offsets)
+                keep = np.flatnonzero(wanted(gram))
+                starts = [np.arange(-(-low[i] // step) * step, high[i] + 1, step) for i in keep]
+                if not starts:
+                    continue
+                owner = np.repeat(owner[keep], [len(s) for s in starts])
+                starts = np.concatenate(starts)
+                places = (offsets[owner] + starts).tolist()
+                digests = [hashlib.blake2b(data[p : p + match_bytes], digest_size=16).digest() for p in places]
+                columns = [pa.array(digests, pa.binary()), *(pa.array(c) for c in (hashes[row + owner], sizes[row + owner], starts.astype(np.int32)))]
                 yield pa.RecordBatch.from_arrays(columns, names=["digest", *TEXT_KEY, "start"])
 
     return run
 
 
-def _common_spans(texts: DataFrame, match_bytes: int) -> DataFrame:
-    """Spans of repeated windows around common anchors: ``text_hash, n_bytes, start, end``."""
-    windows = texts.mapInArrow(_window_digests(match_bytes), "digest binary, text_hash bigint, n_bytes int, start int")
-    return _repeated_windows(windows.withColumn("end", F.col("start") + match_bytes))
-
-
-def _repeated_windows(windows: DataFrame) -> DataFrame:
+def _common_spans(windows: DataFrame, match_bytes: int) -> DataFrame:
     """The windows whose digest occurs again, in the same text, a copy of it or another."""
-    windows = saved_table(windows.groupBy("digest", *TEXT_KEY, "start", "end").agg(F.count(F.lit(1)).alias("uses")))
+    windows = saved_table(windows.groupBy("digest", *TEXT_KEY, "start").agg(F.count(F.lit(1)).alias("uses")))
     repeated = windows.groupBy("digest").agg(F.sum("uses").alias("all_uses")).where("all_uses > 1").select("digest")
-    return windows.join(repeated, "digest").select(*TEXT_KEY, "start", "end")
+    return windows.join(repeated, "digest").select(*TEXT_KEY, "start", (F.col("start") + match_bytes).alias("end"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
+    """``text`` with a key of its own; null is empty."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("*", F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("n_bytes"))
+    return docs.select("text", F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("n_bytes"))
 
 
 def repeated_spans(
@@ -264,71 +288,91 @@ def repeated_spans(
 
     Spans are byte positions and may overlap. Texts without repeated passages have no row.
     """
-    ship_by_value()
-    texts = _keyed(docs.select("text")).where(F.col("n_bytes") >= match_bytes)
-    anchors = saved_table(
-        texts.select("text", *TEXT_KEY).mapInArrow(
-            _list_anchors(match_bytes, anchor_bytes), "text_hash bigint, n_bytes int, gram bigint, place int, low int, high int"
-        )
-    )
-    repeated = saved_table(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"))
-    suffixes, most = repeated.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.coalesce(F.max("uses"), F.lit(0))).first()
-    range_bits = (suffixes // RANGE_SUFFIXES).bit_length()
+    return _repeated(_keyed(docs).where(F.col("n_bytes") >= match_bytes), match_bytes, anchor_bytes, common_anchor)
 
-    def with_anchors(grams: DataFrame) -> DataFrame:
-        by_text = (
-            anchors.join(grams.select("gram"), "gram")
-            .distinct()
-            .groupBy(*TEXT_KEY)
-            .agg(F.collect_list(F.struct("place", "low", "high", "gram")).alias("anchors"))
-        )
-        return texts.join(by_text, TEXT_KEY).select("text", *TEXT_KEY, "anchors")
 
-    runs = with_anchors(repeated.where(F.col("uses") <= common_anchor)).mapInArrow(_sort_suffixes(match_bytes, range_bits), _RUN_SCHEMA)
+def _repeated(texts: DataFrame, match_bytes: int, anchor_bytes: int, common_anchor: int, step: int = 1) -> DataFrame:
+    """Repeated spans of ``texts`` (``text`` as string or bytes, ``text_hash, n_bytes``).
+
+    ``step`` is 1, or the distance of possible window starts if they are aligned.
+    """
+    ship_by_value()
+    counts = texts.select("text").mapInArrow(_count_anchors(match_bytes, anchor_bytes), "gram bigint, uses bigint")
+    repeated = saved_table(counts.groupBy("gram").agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    common = F.col("uses") > common_anchor
+    suffixes, n_grams, n_common = (v or 0 for v in repeated.agg(F.sum("uses"), F.count("gram"), F.count_if(common)).first())
+    range_bits = (suffixes // RANGE_SUFFIXES).bit_length()
+    all_grams, common_grams = GramSet(repeated, n_grams), GramSet(repeated.where(common), n_common)
+    is_common = lambda grams: common_grams.holds(grams)
+    is_sorted = lambda grams: all_grams.holds(grams) & ~common_grams.holds(grams)
+    runs = texts.mapInArrow(_sort_suffixes(match_bytes, anchor_bytes, range_bits, is_sorted), _RUN_SCHEMA)
     spans = map_sorted_groups(
         runs, ["range"], _merge_range(match_bytes), "text_hash bigint, n_bytes int, start int, end int", partitions=1 << range_bits
     )
-    if most > common_anchor:
-        spans = spans.unionByName(_common_spans(with_anchors(repeated.where(F.col("uses") > common_anchor)), match_bytes))
-    return _by_text(spans.distinct())
-
+    if n_common:
+        digests = _window_digests(match_bytes, anchor_bytes, step, is_common)
+        windows = texts.mapInArrow(digests, "digest binary, text_hash bigint, n_bytes int, start int")
+        spans = spans.unionByName(_common_spans(windows, match_bytes))
+    return spans.distinct().groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
-def _by_text(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
+class WordCoder(WordHasher):
+    """Replaces words by codes of four bytes, so that passages of as many words are equally long.
 
-def _word_windows(n_words: int):
-    """Arrow function: texts with repeated spans to one digest per ``n_words`` words inside a run of spans."""
-
-    def run(batches):
-        for batch in batches:
-            for text, text_hash, n_bytes, spans in zip(batch.column(0), *(batch.column(i).to_pylist() for i in (1, 2, 3))):
-                text = text.as_py().encode()
-                words = np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
-                starts, ends = words[: max(len(words) - n_words + 1, 0), 0], words[n_words - 1 :, 1]
-                inside = np.zeros(len(starts), bool)
-                for low, high in removed_runs([(s["start"], s["end"]) for s in spans]):
-                    inside[np.searchsorted(starts, low) : np.searchsorted(ends, high, side="right")] = True
-                starts, ends = starts[inside], ends[inside]
-                digests = [hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in zip(starts, ends)]
-                columns = [pa.array(digests, pa.binary()), pa.array([text_hash] * len(starts), pa.int64())]
-                columns += [pa.array([n_bytes] * len(starts), pa.int32()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, names=["digest", *TEXT_KEY, "start", "end"])
+    A word is a run without white space, or one character of a script written without spaces;
+    the case of A to Z does not count. Two words share a code with a chance of one in four billion.
+    """
 
-    return run
+    def code(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Codes, starts and ends of all words of a slice of texts, and each text's first word."""
+        if len(data) == 0:
+            return np.empty(0, np.uint32), *[np.empty(0, np.int64)] * 2, np.zeros(len(offsets), np.int64)
+        self._grow(len(data) + 1)
+        space = self.space[data]
+        # In UTF-8 such characters have three bytes, the first of them E3 to E9.
+        single = (data >= 0xE3) & (data <= 0xE9)
+        begins = single.copy()
+        begins[1:] |= space[:-1]
+        begins[3:] |= single[:-3]
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(begins & ~space)
+        stops = np.r_[np.flatnonzero(begins | space), len(data)]
+        ends = stops[np.searchsorted(stops, starts, side="right")]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.table[data] * self.powers[: len(data)], out=sums[1:])
+        codes = mix((sums[ends] - sums[starts]) * self.inverses[starts]) >> np.uint64(32)
+        return codes.astype(np.uint32), starts, ends, np.searchsorted(starts, offsets)
+
+
+def _code_words(batches):
+    coder = WordCoder()
+    for batch in batches:
+        for row, data, offsets in text_slices(batch.column(0)):
+            codes, _, _, first = coder.code(data, offsets)
+            buffers = [None, pa.py_buffer((first * CODE_BYTES).astype(np.int32)), pa.py_buffer(codes)]
+            coded = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+            keys = [batch.column(i).slice(row, len(coded)) for i in (1, 2)]
+            yield pa.RecordBatch.from_arrays([coded, *keys], names=["text", *TEXT_KEY])
 
 
-def repeated_word_spans(docs: DataFrame, more_than: int = PASSAGE_WORDS) -> DataFrame:
-    """Like :func:`repeated_spans`, for passages of more than ``more_than`` whole words of any length.
+def repeated_word_spans(docs: DataFrame, more_than: int = PASSAGE_WORDS, common_anchor: int = COMMON_ANCHOR) -> DataFrame:
+    """Like :func:`repeated_spans`, for passages of more than ``more_than`` words, in bytes of word codes.
 
     Neighbouring passages that are each too short do not add up to one that is long enough.
     """
-    n_words = more_than + 1
-    # The shortest such passage has words of one letter with one space between them.
-    shared = saved_table(repeated_spans(docs, 2 * n_words - 1, WORD_ANCHOR_BYTES))
-    texts = _keyed(docs.select("text")).join(shared, TEXT_KEY).select("text", *TEXT_KEY, "spans")
-    windows = texts.mapInArrow(_word_windows(n_words), "digest binary, text_hash bigint, n_bytes int, start int, end int")
-    return _by_text(_repeated_windows(windows))
+    ship_by_value()
+    size = (more_than + 1) * CODE_BYTES
+    # The shortest such passage has as many characters as words, if none needs spaces.
+    long_enough = _keyed(docs).where(F.col("n_bytes") > more_than)
+    coded = long_enough.mapInArrow(_code_words, "text binary, text_hash bigint, n_bytes int").where(F.octet_length("text") >= size)
+    return _repeated(coded, size, min(ANCHOR_WORDS, more_than) * CODE_BYTES, common_anchor, CODE_BYTES)
+
+
+def word_runs(coder: WordCoder, text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of word codes as runs of the text's bytes, from the first word's start to the last one's end."""
+    _, starts, ends, _ = coder.code(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    words = [(-(-start // CODE_BYTES), end // CODE_BYTES) for start, end in runs]
+    return [(int(starts[first]), int(ends[last - 1])) for first, last in words if first < last]
 
 
 def removed_runs(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -348,44 +392,46 @@ def without_runs(text: bytes, runs: list[tuple[int, int]]) -> bytes:
     return b"".join(text[end:start] for end, start in zip(ends, starts))
 
 
-def _with_spans(docs: DataFrame, match_bytes: int) -> DataFrame:
-    return _join_spans(docs, repeated_spans(docs, match_bytes))
-
-
-def _join_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    spans = saved_table(spans)
-    return _keyed(docs).join(spans, TEXT_KEY, "left").drop(*TEXT_KEY)
+def _with_spans(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with the spans of each text in a last column, and that column's name."""
+    name = next(f"spans{i}" for i in range(len(docs.columns) + 1) if f"spans{i}" not in docs.columns)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    text = F.coalesce("text", F.lit(""))
+    rows = rows.select("row", F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("n_bytes"))
+    return rows.join(saved_table(spans), TEXT_KEY, "left").select("row.*", F.col("spans").alias(name)), name
 
 
 def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFrame:
     """``docs`` without the passages of ``match_bytes`` bytes or more that occur again."""
-    return _without_spans(docs, repeated_spans(docs, match_bytes))
+    return _without_spans(docs, repeated_spans(docs, match_bytes), in_words=False)
 
 
 def remove_repeated_word_passages(docs: DataFrame, more_than: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` without the passages of more than ``more_than`` words that occur again."""
-    return _without_spans(docs, repeated_word_spans(docs, more_than))
+    return _without_spans(docs, repeated_word_spans(docs, more_than), in_words=True)
 
 
-def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def _without_spans(docs: DataFrame, spans: DataFrame, in_words: bool) -> DataFrame:
     """``docs`` with every repeated passage cut out of ``text``, all its occurrences included.
 
     Characters of which only some bytes are covered go too. ``n_chars``, where there is one,
     is the new length. Rows of which no word is left are dropped; rows without repeated
-    passages stay as they are, null texts included.
+    passages stay as they are, null texts included. An empty table gives an empty one.
     """
     names = docs.columns
     schema = docs.schema
     text = names.index("text")
 
     def run(batches):
+        coder = WordCoder()
         for batch in batches:
             found = batch.column(len(names)).to_pylist()
             texts, keep = batch.column(text).to_pylist(), np.ones(batch.num_rows, bool)
             touched = [i for i, s in enumerate(found) if s]
             for i in touched:
+                whole = texts[i].encode()
                 runs = removed_runs([(s["start"], s["end"]) for s in found[i]])
-                texts[i] = without_runs(texts[i].encode(), runs).decode(errors="ignore")
+                texts[i] = without_runs(whole, word_runs(coder, whole, runs) if in_words else runs).decode(errors="ignore")
                 keep[i] = bool(texts[i].strip())
             columns = [batch.column(i) for i in range(len(names))]
             columns[text] = pa.array(texts, columns[text].type)
@@ -396,7 +442,7 @@ def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 columns[names.index("n_chars")] = pa.array(sizes, columns[names.index("n_chars")].type)
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(keep))
 
-    return _join_spans(docs, spans).mapInArrow(run, schema)
+    return _with_spans(docs, spans)[0].mapInArrow(run, schema)
 
 
 def _digest(batches):
@@ -418,6 +464,6 @@ def _digest(batches):
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing repeated 400-byte passages takes from every document."""
     docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("bigint"), "text")
-    return _with_spans(docs, MATCH_BYTES).select("doc_id", "text", "spans").mapInArrow(
+    return _with_spans(docs, repeated_spans(docs))[0].mapInArrow(
         _digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     )

@@ -111,7 +111,8 @@ def repeated_bytes(texts: list[bytes], size: int) -> list[np.ndarray]:
 
 def test_repeated_passages(spark, odd_docs, odd_texts):
     size = repeated_passages.MATCH_BYTES
-    result = repeated_passages._with_spans(odd_docs.select("doc_id", "text"), size).collect()
+    docs = odd_docs.select("doc_id", "text")
+    result = repeated_passages._with_spans(docs, repeated_passages.repeated_spans(docs))[0].toDF("doc_id", "text", "spans").collect()
     texts = [(t or "").encode() for _, t in odd_texts]
     expected = Counter((i, t, hashlib.md5(m.tobytes()).digest()) for (i, t), m in zip(odd_texts, repeated_bytes(texts, size)))
     found = Counter()
@@ -143,14 +144,25 @@ def test_passages_of_over_50_words_are_cut_whatever_their_bytes(spark):
         assert cleaned[i] == text.replace(passage, "")
 
 
-def test_common_anchors_give_the_same_spans(odd_docs):
+@pytest.mark.parametrize("find", [repeated_passages.repeated_spans, repeated_passages.repeated_word_spans])
+def test_common_anchors_give_the_same_spans(odd_docs, find):
     by_sort, by_digest = (
         {(r.text_hash, r.n_bytes): repeated_passages.removed_runs([tuple(s) for s in r.spans]) for r in spans.collect()}
-        for spans in (repeated_passages.repeated_spans(odd_docs, common_anchor=c) for c in (10**6, 3))
+        for spans in (find(odd_docs, common_anchor=c) for c in (10**6, 3))
     )
     assert by_sort and by_sort == by_digest
 
 
+def test_columns_named_like_inner_ones_stay(odd_docs):
+    names = ["row", "text_hash", "n_bytes", "spans", "spans0", "row_hash", "component", "gram"]
+    docs = odd_docs.select("doc_id", "text", *(F.lit(i).alias(name) for i, name in enumerate(names)))
+    steps = [repeated_passages.remove_repeated_passages, repeated_passages.remove_repeated_word_passages, near_duplicates.drop_near_duplicates]
+    for step in steps:
+        kept = step(docs)
+        assert kept.columns == docs.columns
+        assert kept.select(*names).distinct().collect() == [tuple(range(len(names)))]
+
+
 def test_merged_runs_are_sorted_with_right_prefixes():
     rng = random.Random(8)
     strings = [bytes(rng.choices(b"ab", k=rng.randint(1, 12))) for _ in range(500)]
