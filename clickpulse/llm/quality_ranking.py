@@ -2,13 +2,13 @@
 
 Every pair of a good and a bad labelled document says that the first is preferred. The
 model gives a document the score ``w . x`` of its text statistics and fits ``w`` by logistic
-loss on the differences ``x_good - x_bad``. The threshold is a quantile of the scores: the
-share of bad documents among the labelled ones.
+loss on the differences ``x_good - x_bad``. The threshold is a quantile of the scores of all
+labelled documents: the share of bad ones among them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.shingles import WordHasher, shingle_sets, text_slices
-from clickpulse.llm.staging import read_table
+from clickpulse.llm.staging import read_table, saved
 from clickpulse.udf_shipping import ship_by_value
 
 # Labelled documents of each label used for fitting, those with the smallest id hashes.
@@ -78,9 +78,11 @@ class Ranking:
     weights: np.ndarray
     threshold: float
 
+    def margin(self, statistics: np.ndarray) -> np.ndarray:
+        return (statistics - self.center) / self.scale @ self.weights - self.threshold
+
     def score(self, statistics: np.ndarray) -> np.ndarray:
-        margin = (statistics - self.center) / self.scale @ self.weights - self.threshold
-        return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(self.margin(statistics), -500, 500)))
 
 
 def fit_ranking(statistics: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 5) -> Ranking:
@@ -120,9 +122,9 @@ def held_out(doc_id: Column) -> Column:
 def train_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Ranking:
     """Fit on ``labels`` (``doc_id``, ``quality`` 0 or 1) that are not held out.
 
-    At most ``max_labelled`` documents of each label are read, those with the smallest
-    hashes of their ids, so the fit costs the same for any corpus. Labels without a document
-    and null labels are left out.
+    At most ``max_labelled`` documents of each label are used for the weights, those with the
+    smallest hashes of their ids; the threshold comes from the scores of all. Labels without a
+    document and null labels are left out.
     """
     ship_by_value()
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -146,7 +148,24 @@ def train_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     if rows.num_rows == 0:
         return fit_ranking(np.zeros((0, len(BYTE_CLASSES) + 5)), np.zeros(0, bool))
     statistics = rows["x"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    return fit_ranking(statistics, rows["quality"].to_numpy() == 1)
+    ranking = replace(fit_ranking(statistics, rows["quality"].to_numpy() == 1), threshold=0.0)
+    return replace(ranking, threshold=_threshold(docs.select("doc_id", "text").join(usable, "doc_id"), ranking))
+
+
+def _threshold(labelled: DataFrame, ranking: Ranking) -> float:
+    """The score that as large a part of the labelled documents lies below as is bad."""
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.margin(text_statistics(batch.column(0)))), batch.column(1)], names=["margin", "quality"])
+
+    margins = saved(labelled.select("text", F.col("quality").cast("int")).mapInArrow(run, "margin double, quality int"))
+    documents, bad = margins.agg(F.count("quality"), F.count_if(F.col("quality") == 0)).first()
+    if bad in (0, documents):
+        return 0.0
+    # Midway between the scores on both sides of the quantile.
+    sides = [bad / documents, (bad + 1) / documents]
+    return float(np.mean(margins.agg(F.percentile_approx("margin", sides, 100_000)).first()[0]))
 
 
 def score_documents(docs: DataFrame, ranking: Ranking) -> DataFrame:
