@@ -91,12 +91,13 @@ def fixed_spans(text: Column) -> Column:
 
 
 def _patterns(before_last: Column, last: Column, following: Column) -> Column:
-    """Hashes of a slot's lexical patterns: the two words before it, and one word on each side."""
-    return F.array_compact(
-        F.array(
-            F.when(before_last.isNotNull() & last.isNotNull(), F.xxhash64(F.lit(2), before_last, last)),
-            F.when(last.isNotNull() & following.isNotNull(), F.xxhash64(F.lit(1), last, following)),
-        )
+    """Hashes of a slot's lexical patterns: the two words before it, and one word on each side.
+
+    A pattern that lacks a word, at the start or end of a text, is null.
+    """
+    return F.array(
+        F.when(before_last.isNotNull() & last.isNotNull(), F.xxhash64(F.lit(2), before_last, last)),
+        F.when(last.isNotNull() & following.isNotNull(), F.xxhash64(F.lit(1), last, following)),
     )
 
 
@@ -147,7 +148,7 @@ def find_personal_data(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         "doc_id", "text_hash", "n_chars", "fixed",
         F.transform("fixed", lambda s: F.struct(F.lower(s["value"]).alias("value"), _seed_patterns(F.col("lower"), s).alias("patterns"))).alias("seeds"),
     ))
-    seeds = rows.select(F.explode("seeds").alias("s")).select("s.value", F.explode("s.patterns").alias("pattern")).distinct()
+    seeds = rows.select(F.explode("seeds").alias("s")).select("s.value", F.explode("s.patterns").alias("pattern")).where(F.col("pattern").isNotNull()).distinct()
     reliable = saved_table(seeds.groupBy("pattern").count().where(F.col("count") >= MIN_SEEDS).select("pattern"))
     by_text = saved_table(_contextual_spans(docs, seeds.join(reliable, "pattern"), reliable))
     found = rows.drop("seeds").join(by_text, ["text_hash", "n_chars"], "left")
@@ -165,9 +166,14 @@ def _contextual_spans(docs: DataFrame, seeds: DataFrame, reliable: DataFrame) ->
     if reliable.isEmpty():
         return texts.select("text_hash", "n_chars", _none().alias("contextual")).limit(0)
     words = texts.select("text_hash", "n_chars", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
-    places = words.select("text_hash", "n_chars", "words", F.posexplode("words").alias("place", "word"))
-    near = lambda step: F.get("words", F.col("place") + step)
-    slots = places.select("text_hash", "n_chars", "place", "word", F.explode(_patterns(near(-2), near(-1), near(1))).alias("pattern"))
+    # Each word beside the two before it and the one after it: the array itself must not be in every row.
+    gap = F.array(F.lit(None).cast("string"))
+    shifted = {"word": F.col("words"), "last": F.concat(gap, "words"), "before_last": F.concat(gap, gap, "words")}
+    shifted["following"] = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
+    beside = F.arrays_zip(*(column.alias(name) for name, column in shifted.items()))
+    places = words.select("text_hash", "n_chars", F.posexplode(beside).alias("place", "at")).select("text_hash", "n_chars", "place", "at.*")
+    around = F.explode(_patterns(F.col("before_last"), F.col("last"), F.col("following"))).alias("pattern")
+    slots = places.where(F.col("word").isNotNull()).select("text_hash", "n_chars", "place", "word", around)
     value = F.regexp_replace(F.regexp_replace("word", OPENING, ""), CLOSING, "")
     filled = saved(slots.join(reliable, "pattern").withColumn("value", value).where("value <> ''").drop("word"))
     surroundings = seeds.select("value", "pattern", F.lit(True).alias("seed")).unionByName(
