@@ -1,11 +1,10 @@
 """Personal data in texts: fixed kinds by pattern, further identifiers by bootstrapping.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have a recognisable form and
-are the seeds. The words around them become lexical patterns, and whatever else stands in the
-slot of such a pattern, of any form, is a candidate. Patterns and the words in their slots form
-a graph: a pattern is as reliable as its words are certain, and a word as certain as its
-patterns are reliable. After a few rounds, words that no fixed form covers but that reliable
-patterns surround are personal data as well.
+are the seeds. The words around them become lexical patterns. Patterns and the identifiers
+they surround form a graph: a pattern is as reliable as its identifiers are certain, and an
+identifier as certain as its patterns are reliable. After a few rounds, identifiers that no
+fixed form covers but that reliable patterns surround are personal data as well.
 
 Everything is built from DataFrame functions. Positions are code points, ends exclusive.
 """
@@ -33,10 +32,10 @@ CONTEXTUAL = "identifier"
 
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
-WORD = r"[^\x20\x09-\x0D]++"
-# Punctuation around a word that is not part of an identifier.
-OPENING, CLOSING = r"^[\"'(\[{<]+", r"[.,;:!?)\]}>\"']+$"
-# Characters read on each side of a seed for its context.
+# Words that may be identifiers: six characters or more, with a digit or a sign between letters.
+IDENTIFIER_SIGN = r"[^\x20\x09-\x0D]*?(?:[0-9]|[\p{L}0-9][_@/-][\p{L}0-9])"
+CANDIDATE = rf"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]{{6}})(?={IDENTIFIER_SIGN})[^\x20\x09-\x0D]++"
+# Characters read on each side of a candidate for its context.
 CONTEXT_CHARS = 60
 ROUNDS = 3
 # Different seed identifiers a pattern must surround before it counts.
@@ -90,23 +89,26 @@ def fixed_spans(text: Column) -> Column:
     )
 
 
-def _patterns(before_last: Column, last: Column, following: Column) -> Column:
-    """Hashes of a slot's lexical patterns: the two words before it, and one word on each side.
+def _candidates(text: Column) -> Column:
+    return F.when(text.rlike("[0-9_@/-]"), _matches(text, CANDIDATE, CONTEXTUAL)).otherwise(_none())
 
-    A pattern that lacks a word, at the start or end of a text, is null.
-    """
-    return F.array(
-        F.when(before_last.isNotNull() & last.isNotNull(), F.xxhash64(F.lit(2), before_last, last)),
-        F.when(last.isNotNull() & following.isNotNull(), F.xxhash64(F.lit(1), last, following)),
-    )
 
+def _context_patterns(text: Column, span: Column) -> Column:
+    """Lexical patterns of a span: two words before it, and one word on each side.
 
-def _seed_patterns(text: Column, span: Column) -> Column:
-    """Patterns of a span in the lower-case ``text``; what is glued to its end does not count."""
-    words = lambda part: F.regexp_extract_all(part, F.lit(WORD), F.lit(0))
-    before = words(F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS))))
-    after = words(F.regexp_replace(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS)), rf"\A{WORD}", ""))
-    return _patterns(F.get(before, F.size(before) - 2), F.get(before, F.size(before) - 1), F.get(after, F.lit(0)))
+    A pattern that lacks a word, at the start or end of a text, is left out.
+    """
+    before = F.lower(F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS))))
+    after = F.lower(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
+    last_two = F.regexp_extract(before, r"(\S+\s+\S+)\s*\z", 1)
+    last = F.regexp_extract(before, r"(\S+)\s*\z", 1)
+    following = F.regexp_extract(after, r"\A\s*(\S+)", 1)
+    return F.array_compact(
+        F.array(
+            F.when(last_two != "", F.concat(F.lit("2:"), F.regexp_replace(last_two, r"\s+", " "))),
+            F.when((last != "") & (following != ""), F.concat(F.lit("1:"), last, F.lit(" _ "), following)),
+        )
+    )
 
 
 def _text_key(text: Column) -> list[Column]:
@@ -116,7 +118,7 @@ def _text_key(text: Column) -> list[Column]:
 def contextual_identifiers(surroundings: DataFrame) -> DataFrame:
     """Identifiers that reliable patterns surround: ``value`` (string).
 
-    ``surroundings`` has one row per word and pattern around it: ``value``, ``pattern`` and
+    ``surroundings`` has one row per identifier and pattern: ``value``, ``pattern`` and
     ``seed`` (whether a fixed form covers it). A pattern counts once it surrounds at least
     ``MIN_SEEDS`` different seeds; its reliability is the mean certainty of its identifiers.
     """
@@ -144,57 +146,44 @@ def find_personal_data(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``n_chars`` and ``contextual`` for the texts that have such spans.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = saved(docs.select("doc_id", *_text_key(text), fixed_spans(text).alias("fixed"), F.lower(text).alias("lower")).select(
-        "doc_id", "text_hash", "n_chars", "fixed",
-        F.transform("fixed", lambda s: F.struct(F.lower(s["value"]).alias("value"), _seed_patterns(F.col("lower"), s).alias("patterns"))).alias("seeds"),
-    ))
-    seeds = rows.select(F.explode("seeds").alias("s")).select("s.value", F.explode("s.patterns").alias("pattern")).where(F.col("pattern").isNotNull()).distinct()
-    reliable = saved_table(seeds.groupBy("pattern").count().where(F.col("count") >= MIN_SEEDS).select("pattern"))
-    by_text = saved_table(_contextual_spans(docs, seeds.join(reliable, "pattern"), reliable))
-    found = rows.drop("seeds").join(by_text, ["text_hash", "n_chars"], "left")
-    return found.select("doc_id", "fixed", F.coalesce("contextual", _none()).alias("contextual")), by_text
-
-
-def _contextual_spans(docs: DataFrame, seeds: DataFrame, reliable: DataFrame) -> DataFrame:
-    """Spans that only their context gives away: ``text_hash, n_chars, contextual``.
-
-    ``seeds`` are the identifiers of fixed form by pattern, ``reliable`` the patterns that
-    surround enough of them.
-    """
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select(text.alias("text"), *_text_key(text))
-    if reliable.isEmpty():
-        return texts.select("text_hash", "n_chars", _none().alias("contextual")).limit(0)
-    words = texts.select("text_hash", "n_chars", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
-    # Each word beside the two before it and the one after it: the array itself must not be in every row.
-    gap = F.array(F.lit(None).cast("string"))
-    shifted = {"word": F.col("words"), "last": F.concat(gap, "words"), "before_last": F.concat(gap, gap, "words")}
-    shifted["following"] = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
-    beside = F.arrays_zip(*(column.alias(name) for name, column in shifted.items()))
-    places = words.select("text_hash", "n_chars", F.posexplode(beside).alias("place", "at")).select("text_hash", "n_chars", "place", "at.*")
-    around = F.explode(_patterns(F.col("before_last"), F.col("last"), F.col("following"))).alias("pattern")
-    slots = places.where(F.col("word").isNotNull()).select("text_hash", "n_chars", "place", "word", around)
-    value = F.regexp_replace(F.regexp_replace("word", OPENING, ""), CLOSING, "")
-    filled = saved(slots.join(reliable, "pattern").withColumn("value", value).where("value <> ''").drop("word"))
-    surroundings = seeds.select("value", "pattern", F.lit(True).alias("seed")).unionByName(
-        filled.select("value", "pattern", F.lit(False).alias("seed"))
+    scanned = docs.select("doc_id", text.alias("text")).select(
+        "doc_id", "text", fixed_spans(F.col("text")).alias("fixed"), _candidates(F.col("text")).alias("candidates")
     )
-    chosen = filled.join(contextual_identifiers(surroundings), "value").groupBy("text_hash", "n_chars").agg(F.collect_set("place").alias("places"))
-    found = texts.join(chosen, ["text_hash", "n_chars"]).dropDuplicates(["text_hash", "n_chars"])
-    found = found.select(
-        "*", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"), F.split("text", WORD, -1).alias("gaps"), fixed_spans(F.col("text")).alias("fixed")
+    inside = lambda c: F.exists("fixed", lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"]))
+    described = F.transform(
+        "candidates",
+        lambda c: F.struct(
+            c["start"].alias("start"), c["end"].alias("end"), c["value"].alias("value"), inside(c).alias("seed"),
+            _context_patterns(F.col("text"), c).alias("patterns"),
+        ),
     )
-
-    def span(place: Column) -> Column:
-        word = F.get("words", place)
-        before = F.length(F.array_join(F.slice("words", F.lit(1), place), "")) + F.length(F.array_join(F.slice("gaps", F.lit(1), place + 1), ""))
-        start = before + F.length(word) - F.length(F.regexp_replace(word, OPENING, ""))
-        value = F.regexp_replace(F.regexp_replace(word, OPENING, ""), CLOSING, "")
-        return F.struct(F.lit(CONTEXTUAL).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
-
-    free = lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"]))
-    spans = found.select("text_hash", "n_chars", F.array_sort(F.filter(F.transform("places", span), free)).alias("contextual"))
-    return spans.where(F.size("contextual") > 0)
+    seeds = F.transform(
+        "fixed",
+        lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.lit(True).alias("seed"),
+            _context_patterns(F.col("text"), s).alias("patterns"),
+        ),
+    )
+    rows = saved(
+        scanned.select(
+            "doc_id", *_text_key(F.col("text")), "fixed",
+            F.concat(seeds, F.filter(described, lambda c: ~c["seed"])).alias("identifiers"),
+        )
+    )
+    each = rows.where(F.size("identifiers") > 0).select("text_hash", "n_chars", F.explode("identifiers").alias("i"))
+    unseen = contextual_identifiers(each.select("i.value", "i.seed", F.explode("i.patterns").alias("pattern")))
+    span = F.struct(F.lit(CONTEXTUAL).alias("kind"), "i.start", "i.end", "i.value")
+    by_text = saved_table(
+        each.where(~F.col("i.seed"))
+        .withColumn("value", F.col("i.value"))
+        .join(unseen, "value")
+        .select("text_hash", "n_chars", span.alias("span"))
+        .distinct()
+        .groupBy("text_hash", "n_chars")
+        .agg(F.array_sort(F.collect_list("span")).alias("contextual"))
+    )
+    found = rows.drop("identifiers").join(by_text, ["text_hash", "n_chars"], "left")
+    return found.select("doc_id", "fixed", F.coalesce("contextual", _none()).alias("contextual")), by_text
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:

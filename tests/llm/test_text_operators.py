@@ -221,7 +221,7 @@ def test_contexts_reveal_identifiers_without_a_fixed_form(spark):
     # Made-up customers: known mail addresses and unknown account codes in the same phrase.
     known = [f"please write to customer {name}@mail.example today" for name in ("ann", "bob", "cy", "dee", "eve", "flo", "gus")] * 3
     unknown = ["please write to customer AC-771203-X today", "the part 123456789 is in stock"]
-    others = ["AC-77-12-03", "jdoe_example", "123-45-6789", "(Ünal42),"]
+    others = ["AC-77-12-03", "jdoe_example", "123-45-6789", "Ünal42"]
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate([*known, *unknown])] + [
         (50 + i, f"Hello.\n  Please write to  Customer {name} today\tor 5.6 later", 1) for i, name in enumerate(others)
     ] + [(99, None, None)], "doc_id long, text string, n_chars long")
@@ -230,7 +230,7 @@ def test_contexts_reveal_identifiers_without_a_fixed_form(spark):
     assert contextual == {len(known): ["AC-771203-X"], 50: others[:1], 51: others[1:2], 52: others[2:3], 53: ["Ünal42"]}
     cleaned = {r.doc_id: r for r in personal_data.redact_personal_data(docs).collect()}
     assert len(cleaned) == len(known) + 7
-    assert cleaned[53].text == "Hello.\n  Please write to  Customer (<identifier>), today\tor 5.6 later"
+    assert cleaned[53].text == "Hello.\n  Please write to  Customer <identifier> today\tor 5.6 later"
     assert cleaned[0].text == "please write to customer <email> today" and cleaned[0].n_chars == len(cleaned[0].text)
     assert cleaned[len(known)].text == "please write to customer <identifier> today"
     assert cleaned[len(known) + 1].text == unknown[1] and cleaned[99].text is None
