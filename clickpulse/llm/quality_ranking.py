@@ -149,17 +149,19 @@ def train_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
         return fit_ranking(np.zeros((0, len(BYTE_CLASSES) + 5)), np.zeros(0, bool))
     statistics = rows["x"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
     ranking = replace(fit_ranking(statistics, rows["quality"].to_numpy() == 1), threshold=0.0)
-    return replace(ranking, threshold=_threshold(docs.select("doc_id", "text").join(usable, "doc_id"), ranking))
+    return replace(ranking, threshold=_threshold(docs, usable, ranking))
 
 
-def _threshold(labelled: DataFrame, ranking: Ranking) -> float:
+def _threshold(docs: DataFrame, labels: DataFrame, ranking: Ranking) -> float:
     """The score that as large a part of the labelled documents lies below as is bad."""
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(ranking.margin(text_statistics(batch.column(0)))), batch.column(1)], names=["margin", "quality"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ranking.margin(text_statistics(batch.column(1))))], names=["doc_id", "margin"])
 
-    margins = saved(labelled.select("text", F.col("quality").cast("int")).mapInArrow(run, "margin double, quality int"))
+    # Scores are joined with the labels, not texts.
+    scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, margin double")
+    margins = saved(scored.join(labels, "doc_id").select("margin", "quality"))
     documents, bad = margins.agg(F.count("quality"), F.count_if(F.col("quality") == 0)).first()
     if bad in (0, documents):
         return 0.0
