@@ -6,6 +6,9 @@ estimate (Rousseeuw and Van Driessen, 1999): the mean and covariance of the thre
 documents that lie closest together, found by repeated concentration steps, so that junk does
 not shift what counts as usual. Documents far away by Mahalanobis distance are rejected.
 
+A source with few documents says little about what is usual in it, so its estimate is blended
+with that of its language. The share of its own grows with its documents, without any jump.
+
 Everything is built from DataFrame functions.
 """
 
@@ -26,8 +29,8 @@ MAX_REPEAT_PERCENT = 50
 CORE_SHARE = 0.75
 CORE_FACTOR = 1.486
 CONCENTRATION_STEPS = 4
-# Sources with fewer documents are estimated together, per language.
-MIN_GROUP = 50
+# The estimate of a source's language weighs as much as this many documents of the source.
+LANGUAGE_WEIGHT = 100
 # The 0.9999 quantile of the squared distance for four normal statistics.
 MAX_DISTANCE = 23.5
 # Standard deviations below these are taken as these: smaller deviations are never unusual.
@@ -85,7 +88,22 @@ def _per_group(condition: Column) -> list[Column]:
     products = [
         F.avg(value(F.col(a) * F.col(b))).alias(f"product_{a}_{b}") for i, a in enumerate(STATISTICS) for b in STATISTICS[: i + 1]
     ]
-    return means + products
+    return [F.count_if(condition).alias("rows"), *means, *products]
+
+
+def _blended_with_language(moments: DataFrame) -> DataFrame:
+    """Move the moments of each source towards those of its language, the more the fewer its ``rows``.
+
+    The blend is that of a mixture: where a source lies far from its language, the spread
+    between the two counts as usual as well.
+    """
+    columns = [c for c in moments.columns if c.startswith(("mean_", "product_"))]
+    pooled = moments.groupBy("group_lang").agg(
+        *[(F.sum(F.col(c) * F.col("rows")) / F.sum("rows")).alias(f"language_{c}") for c in columns]
+    )
+    own = F.col("rows") / (F.col("rows") + LANGUAGE_WEIGHT)
+    blended = [(own * F.col(c) + (1 - own) * F.col(f"language_{c}")).alias(c) for c in columns]
+    return moments.join(pooled, "group_lang").select("group_lang", "group_source", *blended)
 
 
 def _with_factor(moments: DataFrame) -> DataFrame:
@@ -130,7 +148,8 @@ def robust_distances(rows: DataFrame) -> DataFrame:
         placed = _distance(usable, saved(estimate))
         core = placed.groupBy(*group).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
         near = placed.join(core, group)
-        estimate = _with_factor(near.groupBy(*group).agg(*_per_group(F.col("distance") <= F.col("limit"))))
+        moments = near.groupBy(*group).agg(*_per_group(F.col("distance") <= F.col("limit")))
+        estimate = _with_factor(_blended_with_language(saved(moments)))
     return _distance(rows, saved(estimate))
 
 
@@ -140,7 +159,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     ``base_failed`` holds for texts of under 50 words or with over half of the words in
     repeated windows; such rows are never kept. Others are kept unless their distance is
     beyond what one in ten thousand normal documents reaches. Null languages and sources are
-    groups like any other, and repeated rows count each.
+    groups like any other, and repeated rows count each. An empty table gives an empty one.
     """
     counts = saved(text_counts(docs.select("doc_id", "lang", "source", "text")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -154,13 +173,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         share("n_repeat_words").alias("repeats"),
         share("n_dup_lines").alias("lines"),
         F.coalesce("lang", F.lit("")).alias("group_lang"),
-        F.coalesce("source", F.lit("")).alias("own_source"),
-    )
-    large = measured.where("usable").groupBy("group_lang", "own_source").count().where(F.col("count") >= MIN_GROUP)
-    grouped = measured.join(large, ["group_lang", "own_source"], "left").withColumn(
-        "group_source", F.when(F.col("count").isNotNull(), F.concat(F.lit("source:"), "own_source")).otherwise("small")
+        F.coalesce("source", F.lit("")).alias("group_source"),
     )
-    judged = robust_distances(grouped.drop("count", "own_source", "lang", "source"))
+    judged = robust_distances(measured.drop("lang", "source"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance"

@@ -267,6 +267,21 @@ def test_outliers_are_rejected_per_group(spark):
     assert verdict[2000].base_failed and verdict[2001].base_failed and not verdict[2001].kept
 
 
+def test_one_more_document_does_not_turn_the_verdict_on_a_source(spark):
+    rng = random.Random(8)
+    web = [(i, " ".join(words(rng, 120)), "en", "web") for i in range(300)]
+    # Made-up words three times as long as those of the other source.
+    long_words = lambda: " ".join("".join(words(rng, 1) * 3) for _ in range(120))
+    papers = [(1000 + i, long_words(), "en", "papers") for i in range(50)]
+    stray = [(2000, "### ".join(words(rng, 120)), "en", "mail")]
+    for size in (49, 50):
+        docs = spark.createDataFrame([*web, *papers[:size], *stray], "doc_id long, text string, lang string, source string")
+        kept = {r.doc_id: r.kept for r in text_outliers.judge_documents(docs).collect()}
+        assert sum(kept[i] for i, *_ in papers[:size]) >= size - 2 and sum(kept[i] for i, *_ in web) >= 297
+        assert not kept[2000]
+    assert text_outliers.judge_documents(docs.limit(0)).count() == 0
+
+
 def test_quality_ranking_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     rows = quality_ranking.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
