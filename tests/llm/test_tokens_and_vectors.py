@@ -85,11 +85,12 @@ def test_context_limits(docs):
 def test_sampled_segmentations_decode_to_the_text(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
     pieces = sampled_segmentations.Pieces(path)
-    rows = sampled_segmentations.sample_segmentations(docs, path, k=3).collect()
+    sampled = sampled_segmentations.sample_segmentations(docs, path, k=3)
+    rows = sampled_segmentations.decode_segmentations(sampled, path).collect()
     texts = dict(enumerate(TEXTS)) | {None: "no id"}
     samples: dict = {}
     for row in rows:
-        assert pieces.decode(row.ids) == (texts[row.doc_id] or "")
+        assert row.decoded == pieces.decode(row.ids) == (texts[row.doc_id] or "")
         samples.setdefault(row.doc_id, []).append(tuple(row.ids))
     assert len(samples[1]) == 1 and len(samples[4]) == 3 == len(set(samples[4]))
     # The repeated row has the same samples.
@@ -102,14 +103,30 @@ def test_sampling_without_replacement_has_the_right_odds():
     included, chance, runs = Counter(), {}, 3000
     for seed in range(runs):
         for cuts, log_probability, _ in sampled_segmentations.sample_paths(lattices, np.array([0]), seed, 2):
-            included[int(cuts[0])] += 1
-            chance[int(cuts[0])] = np.exp(log_probability)
+            included[tuple(cuts)] += 1
+            chance[tuple(cuts)] = np.exp(log_probability)
     assert sum(chance.values()) == pytest.approx(1, abs=1e-6)
     for path_cuts, p in chance.items():
         expected = p + sum(q * p / (1 - q) for other, q in chance.items() if other != path_cuts)
         assert included[path_cuts] / runs == pytest.approx(expected, abs=0.04)
 
 
+def test_a_piece_can_lie_anywhere_in_a_long_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
+    pieces = sampled_segmentations.Pieces(path)
+    words = [b" " + b"information" * 40, b" in", (" " + "東京都の人口" * 300).encode()]
+    lattices = sampled_segmentations.WordLattices(pieces, words)
+    own = np.array([1, 0, 2, 1])
+    for seed in range(10):
+        paths = sampled_segmentations.sample_paths(lattices, own, seed, 3)
+        assert len({p[0].tobytes() for p in paths}) == 3 and all(np.isfinite(p[1]) and p[1] < 0 for p in paths)
+        for cuts, _, _ in paths:
+            assert pieces.decode(lattices.ids(own, cuts)).encode() == b"".join(words[w] for w in own)[1:]
+    # Only between two repeats does every sample have a cut.
+    drawn, _ = lattices.draw(np.zeros(1000, np.int64), np.arange(1000, dtype=np.uint64) << np.uint64(8))
+    assert not (np.flatnonzero(drawn.reshape(1000, -1)[:, :-1].all(axis=0)) % len("information")).any()
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye"), ("assistant", None)]
     logged = {1: turns[:1], 2: turns[:2], 3: turns, 4: turns, 5: [turns[1]], 6: [turns[0], turns[2]]}
