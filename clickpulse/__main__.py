@@ -10,6 +10,7 @@ Runs one job over the tables under ``--data`` and writes its tables under ``--ou
     running-visitors                            running visitor counts, repeats and last counts
     publish TOPIC --servers                     the raw lines to a message topic
     latest-visitor-counts                       upsert hourly bitmap counts into --out
+    load-page-views                             add the folders not loaded yet to the hourly views under --out
     query NAME                                  any job of clickpulse.plans by name
 """
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from clickpulse.plans import access, behavior, journeys, marketing, runs, visitors
+from clickpulse.plans import access, behavior, daily_load, journeys, marketing, runs, site, visitors
 from clickpulse.session import build_session
 from clickpulse.sources.sinks import write_table
 from clickpulse.sources.tables import access_log_records, behavior_lines
@@ -67,8 +68,10 @@ def main(argv: list[str] | None = None) -> None:
         summary = {"published": args.name}
     elif args.job == "latest-visitor-counts":
         summary = runs.run_latest_visitor_counts(spark, args.data, args.out)
+    elif args.job == "load-page-views":
+        summary = {"hours": daily_load.page_views_daily_load(spark, args.data, args.out).count()}
     elif args.job == "query":
-        job = next(getattr(m, args.name) for m in (behavior, access, marketing, visitors, journeys) if hasattr(m, args.name))
+        job = next(getattr(m, args.name) for m in (behavior, access, marketing, visitors, journeys, site) if hasattr(m, args.name))
         write_table(job(spark, args.data), f"{args.out}/{args.name}")
         summary = {"written": f"{args.out}/{args.name}"}
     else:

@@ -148,3 +148,12 @@ FROM good GROUP BY item_id HAVING count(DISTINCT category_id) >= 2
 PUBLISH_BEHAVIOR_LINES_SQL = """
 SELECT 'hotitems' AS topic, CAST(NULL AS VARCHAR) AS msg_key, line AS value FROM behavior_lines
 """
+
+PAGE_VIEWS_DAILY_LOAD_SQL = BEHAVIOR_PARSE_CTE + """
+, by_folder AS (
+  SELECT (floor(event_ms / 3600000)::BIGINT + 1) * 3600000 AS window_end_ms,
+         regexp_extract(file_name, '(?s)^(.*)/', 1) AS folder, count(*) AS cnt
+  FROM views_raw GROUP BY ALL
+)
+SELECT window_end_ms, sum(cnt)::BIGINT AS cnt, arg_min(cnt, folder) AS first_cnt, count(*) AS runs FROM by_folder GROUP BY ALL
+"""

@@ -75,6 +75,23 @@ def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that users put in the cart and did not buy afterwards: ``user_id, item_id, carted_at``.
+
+    ``carted_at`` is the user's latest cart line for the item, in epoch seconds. A purchase in
+    the same second counts as one afterwards.
+    """
+    at = lambda behavior: F.max(F.when(F.col("behavior") == behavior, F.col("event_s")))
+    return (
+        valid_lines(spark, data_dir)
+        .where(F.col("behavior").isin(CART, BUY))
+        .groupBy("user_id", "item_id")
+        .agg(at(CART).alias("carted_at"), at(BUY).alias("bought_at"))
+        .where(F.col("carted_at").isNotNull() & (F.col("bought_at").isNull() | (F.col("bought_at") < F.col("carted_at"))))
+        .drop("bought_at")
+    )
+
+
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors by the UTC day they first came and the day they viewed: ``first_date, view_date, users``."""
     days = views(spark, data_dir, trimmed=False).select("user_id", utc_date(F.col("event_ms")).alias("view_date")).distinct()

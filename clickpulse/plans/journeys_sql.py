@@ -27,6 +27,15 @@ FROM first_views v JOIN good g ON g.item_id = v.item_id AND g.user_id = v.user_i
 GROUP BY v.item_id
 """
 
+ABANDONED_CARTS_SQL = BEHAVIOR_PARSE_CTE + """
+SELECT user_id, item_id, max(event_s) AS carted_at FROM good c
+WHERE behavior = 'cart' AND NOT EXISTS (
+  FROM good b WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id
+  AND b.event_s >= (SELECT max(event_s) FROM good l WHERE l.behavior = 'cart' AND l.user_id = c.user_id AND l.item_id = c.item_id)
+)
+GROUP BY user_id, item_id
+"""
+
 VISITOR_RETENTION_SQL = BEHAVIOR_PARSE_CTE + """
 , days AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS view_date FROM views_raw)
 SELECT first_date, view_date, count(*) AS users
