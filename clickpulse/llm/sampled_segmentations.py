@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ RARE = 1e-9
 RANK_OFFSET = 10
 # Sets of paths with less probability than this are rounding errors.
 LEAST_MASS = 1e-9
+# Segmentations decoded at once.
+DECODED_ROWS = 500
 _HASH_BASE = np.uint64(0x100000001B3)
 
 
@@ -81,16 +83,44 @@ class Pieces:
         """The text of a segmentation."""
         return b"".join(self.bytes[i] for i in ids if 0 <= i < len(self.bytes))[1:].decode(errors="replace")
 
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """The texts of many segmentations; null or unknown ids in a list are skipped."""
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.bytes)))
+        joined = pa.array(self.bytes, pa.large_binary()).take(pc.if_else(known, ids, None)).fill_null(b"")
+        _, offsets, data = joined.buffers()
+        starts = np.frombuffer(offsets, np.int64)[joined.offset :]
+        data = memoryview(data) if data else b""
+        ends = starts[np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        texts = (bytes(data[a:b])[1:].decode(errors="replace") for a, b in zip([starts[0], *ends[:-1]], ends))
+        return pa.array([text if full else None for text, full in zip(texts, lists.is_valid().to_pylist())], pa.string())
 
-def _word_bounds(data: np.ndarray) -> np.ndarray:
-    """Starts of the words of a text, and its end: a word is spaces and what follows them."""
+
+def _word_bounds(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Starts of the words of joined texts, and their end: a word is spaces and what follows them.
+
+    ``texts`` are the starts of the texts and their end.
+    """
     space, line = data == 32, data == 10
     cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[[0, len(data)]] = True
     cut[1:-1] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
+    cut[texts] = True
     return np.flatnonzero(cut)
 
 
+def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct words of a slice of texts, and each text as numbers of its words.
+
+    Every text gets a space in front, as the vocabulary expects.
+    """
+    data = np.insert(data, offsets[:-1], 32)
+    texts = offsets + np.arange(len(offsets))
+    bounds = _word_bounds(data, texts)
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    return words.dictionary.to_pylist(), np.split(words.indices.to_numpy().astype(np.int64), np.searchsorted(bounds, texts[1:-1]))
+
+
 class WordLattices:
     """The lattices of distinct words, laid end to end.
 
@@ -105,17 +135,23 @@ class WordLattices:
         self.pieces, self.data, self.sizes = pieces, data, sizes
         self.starts = np.cumsum(sizes) - sizes
         room = np.repeat(self.starts + sizes, sizes) - np.arange(n)
+        matches = []
+        inside, hashes, values = np.arange(n), np.zeros(n, np.uint64), data.astype(np.uint64) + np.uint64(1)
+        for length in range(1, longest + 1):
+            fits = room[inside] >= length
+            inside = inside[fits]
+            hashes = hashes[fits] * _HASH_BASE + values[inside + length - 1]
+            found, place = pieces.find(hashes)
+            if len(found):
+                matches.append((length, inside[found], place))
+        # Few words have a piece near the vocabulary's longest.
+        longest = max([4, *(length for length, _, _ in matches)])
         # Log weight and id of the piece of each length that starts at each byte.
         self.log_weight = np.full((n + 1, longest + 1), -np.inf)
         self.piece = np.full((n + 1, longest + 1), -1, dtype=np.int32)
-        hashes = np.zeros(n, np.uint64)
-        padded = np.concatenate([data, np.zeros(longest, np.uint8)]).astype(np.uint64)
-        for length in range(1, longest + 1):
-            hashes = hashes * _HASH_BASE + padded[length - 1 : length - 1 + n] + np.uint64(1)
-            inside = np.flatnonzero(room >= length)
-            found, place = pieces.find(hashes[inside])
-            self.log_weight[inside[found], length] = pieces.log_weights[place]
-            self.piece[inside[found], length] = pieces.ids[place]
+        for length, at, place in matches:
+            self.log_weight[at, length] = pieces.log_weights[place]
+            self.piece[at, length] = pieces.ids[place]
         lead = np.flatnonzero((data & 0xC0) != 0x80)
         character = 1 + (data[lead] >= 0xC0) + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
         bare = self.piece[lead, character] < 0
@@ -141,25 +177,35 @@ class WordLattices:
             reach = np.cumsum(np.exp(logs[ends] - top[:, None]), axis=1)
             self.log_total[at] = top + np.log(reach[:, -1])
             self.reach[at, 1 : len(lengths) + 1] = reach / reach[:, -1:]
+        # Chance that a word is cut at all, and the log weight of the word as one piece.
+        one = np.minimum(sizes, longest)
+        self.cut_chance = np.where(sizes <= longest, self.reach[self.base + sizes, one - 1], np.inf)
+        self.uncut_log = self.log_weight[self.starts, one] - self.log_total[self.base + sizes]
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path for each word: the bytes of the words after which it cuts, log probability per word."""
-        first = np.cumsum(self.sizes[words]) - self.sizes[words]
-        cuts = np.zeros(int(self.sizes[words].sum()), dtype=bool)
-        logs = -self.log_total[self.base[words] + self.sizes[words]]
-        end = self.sizes[words].copy()
-        active = np.arange(len(words))
-        step = 0
+        sizes = self.sizes[words]
+        last = np.cumsum(sizes) - 1
+        cuts = np.zeros(int(sizes.sum()), dtype=bool)
+        cuts[last] = True
+        # Most words are one piece, which a single comparison tells.
+        logs = self.uncut_log[words]
+        share = (mix(seeds + np.uint64(1)) >> np.uint64(11)) * (2.0**-53)
+        active = np.flatnonzero(share < self.cut_chance[words])
+        own, share, seeds = words[active], share[active], seeds[active]
+        end, first = sizes[active], last[active] + 1 - sizes[active]
+        log = -self.log_total[self.base[own] + end]
+        step = 1
         while len(active):
+            length = (self.reach[self.base[own] + end] <= share[:, None]).sum(axis=1)
+            cuts[first + end - 1] = True
+            end = end - length
+            log += self.log_weight[self.starts[own] + end, length]
+            logs[active] = log
             step += 1
-            own = words[active]
-            at = self.base[own] + end[active]
-            share = (mix(seeds[active] + np.uint64(step)) >> np.uint64(11)) * (2.0**-53)
-            length = (self.reach[at] <= share[:, None]).sum(axis=1)
-            cuts[first[active] + end[active] - 1] = True
-            end[active] -= length
-            logs[active] += self.log_weight[self.starts[own] + end[active], length]
-            active = active[end[active] > 0]
+            more = end > 0
+            active, own, end, first, log, seeds = (values[more] for values in (active, own, end, first, log, seeds))
+            share = (mix(seeds + np.uint64(step)) >> np.uint64(11)) * (2.0**-53)
         # Rounding can leave the only path of a word with slightly more than all probability.
         return cuts, np.minimum(logs, 0)
 
@@ -224,19 +270,22 @@ def _gumbel_below(top: float, location: np.ndarray, uniform: np.ndarray) -> np.n
     return np.where(np.isfinite(location), value, -np.inf)
 
 
-def sample_paths(lattices: WordLattices, words: np.ndarray, key: int, k: int) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``k`` different paths of a text: its cuts, log probability, inclusion probability.
+Paths = list[tuple[np.ndarray, float, float]]
 
-    The inclusion probability is that of being among the ``k``, given the best perturbed value
-    left outside. A text with fewer paths gives them all, each with probability 1.
+
+def _search(lattices: WordLattices, words: np.ndarray, key: int, k: int) -> Generator[tuple, tuple, Paths]:
+    """The search of :func:`sample_paths` for one text.
+
+    Yields the words and seeds of the paths it needs and is sent what ``lattices.draw`` gives for them.
     """
     place = np.arange(len(words), dtype=np.uint64)
     first_byte = np.cumsum(lattices.sizes[words]) - lattices.sizes[words]
-    seeds = lambda draw: mix(place + np.uint64(draw << 40) + mix(np.array([key % (1 << 64)], np.uint64))) << np.uint64(8)
-    uniforms = lambda draw: ((mix(seeds(draw)) >> np.uint64(11)) + 0.5) * 2.0**-53
-    cuts, logs = lattices.draw(words, seeds(0))
+    salt = mix(np.array([key % (1 << 64)], np.uint64))
+    seeds = lambda draw, at=slice(None): mix(place[at] + (np.uint64(draw << 40) + salt)) << np.uint64(8)
+    uniforms = lambda draw, at=slice(None): ((mix(seeds(draw, at)) >> np.uint64(11)) + 0.5) * 2.0**-53
+    cuts, logs = yield words, seeds(0)
     # The largest value over all paths, whose total probability is 1.
-    best = float(-np.log(-np.log(uniforms(1)[0])))
+    best = float(-np.log(-np.log(uniforms(1, slice(1))[0])))
     found, sets, split, taken = [], [], 0, {}
     draws = 2
     while True:
@@ -262,8 +311,8 @@ def sample_paths(lattices: WordLattices, words: np.ndarray, key: int, k: int) ->
         start, size = first_byte[split], lattices.sizes[words[split]]
         own = _path_number(old_cuts[start : start + size])
         taken = {own: float(old_logs[split])} | (old_taken if split == old_split else {})
-        cuts, logs = lattices.draw(words[split:], seeds(draws)[split:])
-        steps = np.arange(size, dtype=np.uint64) + seeds(draws + 1)[split]
+        cuts, logs = yield words[split:], seeds(draws, slice(split, None))
+        steps = np.arange(size, dtype=np.uint64) + seeds(draws + 1, slice(split, split + 1))
         cuts[:size], logs[0] = lattices.draw_other(words[split], taken, (mix(steps) >> np.uint64(11)) * 2.0**-53)
         draws += 2
         cuts, logs = np.concatenate([old_cuts[:start], cuts]), np.concatenate([old_logs[:split], logs])
@@ -271,23 +320,46 @@ def sample_paths(lattices: WordLattices, words: np.ndarray, key: int, k: int) ->
     return [(cuts, total, float(-np.expm1(-np.exp(min(total - best, 700.0))))) for (cuts, _), total in zip(found, totals)]
 
 
+def sample_all_paths(lattices: WordLattices, texts: list[np.ndarray], keys: list[int], k: int) -> list[Paths]:
+    """:func:`sample_paths` of many texts, whose words are drawn together."""
+    searches = [_search(lattices, words, key, k) for words, key in zip(texts, keys)]
+    results: list[Paths] = [[] for _ in texts]
+    wanted = {i: next(search) for i, search in enumerate(searches)}
+    while wanted:
+        words, seeds = (np.concatenate(parts) for parts in zip(*wanted.values()))
+        cuts, logs = lattices.draw(words, seeds)
+        word_ends = np.cumsum([len(own) for own, _ in wanted.values()])
+        byte_ends = np.cumsum(lattices.sizes[words])[word_ends - 1]
+        answers = zip(list(wanted), np.split(cuts, byte_ends[:-1]), np.split(logs, word_ends[:-1]))
+        wanted = {}
+        for i, own_cuts, own_logs in answers:
+            try:
+                wanted[i] = searches[i].send((own_cuts, own_logs))
+            except StopIteration as done:
+                results[i] = done.value
+    return results
+
+
+def sample_paths(lattices: WordLattices, words: np.ndarray, key: int, k: int) -> Paths:
+    """Up to ``k`` different paths of a text: its cuts, log probability, inclusion probability.
+
+    The inclusion probability is that of being among the ``k``, given the best perturbed value
+    left outside. A text with fewer paths gives them all, each with probability 1.
+    """
+    return sample_all_paths(lattices, [words], [key], k)[0]
+
+
 def _sample(path: str, k: int, with_ids: bool):
     def run(batches):
         pieces = Pieces(path)
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
-                texts = [b" " + data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-                number: dict[bytes, int] = {}
-                words = []
-                for text in texts:
-                    bounds = _word_bounds(np.frombuffer(text, np.uint8)).tolist()
-                    words.append(np.array([number.setdefault(text[a:b], len(number)) for a, b in zip(bounds[:-1], bounds[1:])]))
-                lattices = WordLattices(pieces, list(number))
+                distinct, texts = _distinct_words(data, offsets)
+                lattices = WordLattices(pieces, distinct)
+                doc_ids, seeds = (batch.column(i).slice(row, len(texts)).to_pylist() for i in (0, 2))
                 rows, ids = [], []
-                for doc_id, own, seed in zip(
-                    batch.column(0).slice(row, len(texts)).to_pylist(), words, batch.column(2).slice(row, len(texts)).to_pylist()
-                ):
-                    for i, (cuts, log_probability, inclusion) in enumerate(sample_paths(lattices, own, seed, k), start=1):
+                for doc_id, own, paths in zip(doc_ids, texts, sample_all_paths(lattices, texts, seeds, k)):
+                    for i, (cuts, log_probability, inclusion) in enumerate(paths, start=1):
                         found = lattices.ids(own, cuts)
                         rows.append((doc_id, i, len(found), zlib.crc32(found.astype("<u4").tobytes()), log_probability, inclusion))
                         if with_ids:
@@ -326,16 +398,17 @@ def decode_segmentations(segmentations: DataFrame, model_path: str, ids: str = "
     """
     ship_by_value()
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(model_path)
-        for rows in batches:
-            yield rows.map(lambda row: None if row is None else pieces.decode(row))
+        for lists in batches:
+            parts = [pieces.decode_lists(lists.slice(i, DECODED_ROWS)) for i in range(0, len(lists), DECODED_ROWS)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
-    return segmentations.withColumn(text, decoded(F.filter(ids, lambda i: i.isNotNull())))
+    return segmentations.withColumn(text, decoded(F.col(ids)))
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three sampled segmentations of every document, as checksums of their ids."""
+    """Three sampled segmentations of every document: their ids with a checksum, and the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECES)
-    return sample_segmentations(read_table(spark, data_dir, "documents"), path, with_ids=False)
+    return decode_segmentations(sample_segmentations(read_table(spark, data_dir, "documents"), path), path)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -97,6 +98,26 @@ def test_sampled_segmentations_decode_to_the_text(docs):
     assert len(samples[2]) == 6 and len(set(samples[2])) == 3
 
 
+def test_document_segmentations_hold_ids_and_decoded_text(spark, docs, tmp_path):
+    docs.where("doc_id is not null").dropDuplicates(["doc_id"]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sampled_segmentations.document_segmentations(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in rows} == set(range(len(TEXTS)))
+    for row in rows:
+        assert row.decoded == (TEXTS[row.doc_id] or "") and len(row.ids) == row.n_pieces
+        assert zlib.crc32(np.array(row.ids, "<u4").tobytes()) == row.ids_crc32
+
+
+def test_decoding_skips_null_and_unknown_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
+    pieces = sampled_segmentations.Pieces(path)
+    whole = [pieces.bytes.index(b" the"), pieces.bytes.index(b" in")]
+    lists = [None, [], whole, [None, whole[0], -1, 1 << 30, whole[1]], [whole[0], pieces.first_byte + 0xFF]]
+    table = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<int>").coalesce(1)
+    decoded = sampled_segmentations.decode_segmentations(table, path).orderBy("n").collect()
+    assert [row.decoded for row in decoded] == [None, "", "the in", "the in", "the\ufffd"]
+    assert sampled_segmentations.decode_segmentations(table.where("n < 1"), path).first().decoded is None
+
+
 def test_sampling_without_replacement_has_the_right_odds():
     path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
     lattices = sampled_segmentations.WordLattices(sampled_segmentations.Pieces(path), [b" in"])
