@@ -72,31 +72,33 @@ def bitmap_distinct(views: DataFrame, offset: OffsetFn, window_col: str = "windo
 
 
 def offset_bucket(offset: Column) -> Column:
-    """Which 32768-bit part of a window's bitmap holds ``offset`` (Spark numbers bits from one)."""
-    return F.bitmap_bucket_number(offset + 1)
+    """Which 64-bit word of a window's bitmap holds ``offset``."""
+    return F.shiftright(offset.cast("bigint"), 6)
+
+
+def _bit_place(offset: Column) -> Column:
+    return F.pmod(offset, F.lit(64)).cast("int")
 
 
 def window_bitmaps(bits: DataFrame, window_col: str = "window_end_ms") -> DataFrame:
     """The bitmaps of ``bits`` (``window_col, bit_offset``): ``window_col, bucket, bits``.
 
-    A window's bitmap is kept in parts, so no task builds a whole one, and only parts with a
-    set bit exist. Parts of one bucket merge with ``bitmap_or_agg``.
+    A bitmap is kept as its 64-bit words that have a set bit, so it takes no more rows than
+    the window has visitors, and words are combined in hash aggregates of small fixed rows.
+    Words of one bucket merge with ``bit_or``.
     """
-    return bits.groupBy(window_col, offset_bucket(F.col("bit_offset")).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit_offset") + 1)).alias("bits")
-    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit_place(F.col("bit_offset")))
+    return bits.groupBy(window_col, offset_bucket(F.col("bit_offset")).alias("bucket")).agg(F.bit_or(bit).alias("bits"))
 
 
 def merged_bitmaps(bitmaps: DataFrame, *groups: str) -> DataFrame:
     """Bitmaps of a coarser grouping, bucket by bucket: ``groups..., bucket, bits``."""
-    return bitmaps.groupBy(*groups, "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    return bitmaps.groupBy(*groups, "bucket").agg(F.bit_or("bits").alias("bits"))
 
 
 def bit_is_set(bits: Column, offset: Column) -> Column:
-    """Whether ``offset`` is set in its bucket's part of a bitmap; false without a part."""
-    position = F.bitmap_bit_position(offset + 1)
-    byte = F.conv(F.hex(F.substring(bits, F.shiftright(position, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.call_function("shiftright", byte, F.pmod(position, F.lit(8)).cast("int")) % 2 == 1, F.lit(False))
+    """Whether ``offset`` is set in its bucket's word of a bitmap; false without a word."""
+    return F.coalesce(F.call_function("shiftright", bits, _bit_place(offset)).bitwiseAND(F.lit(1)) == 1, F.lit(False))
 
 
 def running_counts(views: DataFrame, offset: OffsetFn, window_col: str = "window_end_ms") -> DataFrame:

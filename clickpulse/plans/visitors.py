@@ -85,7 +85,7 @@ def bitmap_lost_visitors(spark: SparkSession, data_dir: str, bits: int = DEFAULT
 
 
 def write_visitor_bitmaps(spark: SparkSession, data_dir: str, table: str, bits: int = DEFAULT_BITS) -> None:
-    """Write each hour's visitor bitmap to ``table``: ``window_end_ms, bucket, bits``, 4 KB a part."""
+    """Write each hour's visitor bitmap to ``table``: ``window_end_ms, bucket, bits``, 64 bits a row."""
     users = bitmap_views(spark, data_dir).select("window_end_ms", "user_id").distinct()
     offsets = users.select("window_end_ms", bit_offset(F.col("user_id"), bits).alias("bit_offset"))
     window_bitmaps(offsets).write.mode("overwrite").parquet(table)
@@ -99,7 +99,7 @@ def bitmap_rollup(bitmaps: DataFrame) -> DataFrame:
     day = utc_date(F.col("window_end_ms") - F.lit(MS_PER_HOUR)).cast("string")
     days = merged_bitmaps(bitmaps.withColumn("period", day), "period")
     total = merged_bitmaps(days.withColumn("all", F.lit("all")), "all").withColumnRenamed("all", "period")
-    return days.unionByName(total).groupBy("period").agg(F.sum(F.bitmap_count("bits")).alias("uv"))
+    return days.unionByName(total).groupBy("period").agg(F.sum(F.bit_count("bits")).alias("uv"))
 
 
 def bitmap_visitor_rollup(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Each view (behaviour field ``pv`` as written) tests and sets its user's bit in i
 bitmap. A micro-batch is first reduced to one row per hour and user, with the number of
 views, so a user with a million views costs as much as any other. Those rows are then held
 against the bitmaps of the open hours, which are kept between batches in a
-:class:`VersionedTable`: parts of 4 KB, merged with Spark's bitmap functions. The bits of an
+:class:`VersionedTable`: words of 64 bits, merged with ``bit_or``. The bits of an
 hour are also its running total.
 
 An hour closes once the largest event time seen reaches its end; later views for it are
@@ -41,7 +41,7 @@ from clickpulse.streaming.sinks import write_batch
 
 # Batches whose bits are added one by one before the open hours' bitmaps are written anew.
 BITMAP_CHANGES = 8
-BITMAPS = "window_end_ms bigint, bucket bigint, bits binary"
+BITMAPS = "window_end_ms bigint, bucket bigint, bits bigint"
 
 
 def seed_count_table(spark: SparkSession, store: DataFrame, table: str) -> None:
@@ -90,7 +90,7 @@ def running_counts_handler(out_dir: str, count_table: str | None = None, bits: i
         repeats = repeated_rows(repeats, F.col("n")).select("window_end_ms", "user_id", F.lit(REPEAT_TAG).alias("tag"))
         write_batch(repeats, f"{out_dir}/repeats", batch_id)
         new = users.where("is_new")
-        bases = stored.groupBy("window_end_ms").agg(F.sum(F.bitmap_count("bits")).alias("base"))
+        bases = stored.groupBy("window_end_ms").agg(F.sum(F.bit_count("bits")).alias("base"))
         numbered = number_within_groups(new.select("window_end_ms", "event_ms", "user_id"), "window_end_ms", ["event_ms", "user_id"], "k", NUMBERING_BLOCK_MS)
         running = numbered.join(bases, "window_end_ms", "left").select(
             "window_end_ms", (F.coalesce("base", F.lit(0)) + F.col("k")).alias("uv"), "user_id"
