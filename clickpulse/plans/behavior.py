@@ -57,7 +57,9 @@ def item_window_counts(
     spark: SparkSession, data_dir: str, size_ms: int = HOT_ITEMS_SIZE_MS, slide_ms: int = HOT_ITEMS_SLIDE_MS
 ) -> DataFrame:
     """Views per item and sliding window: ``window_end_ms, item_id, cnt``."""
-    counts = sliding_counts(views(spark, data_dir, trimmed=True), ["item_id"], "event_ms", size_ms, slide_ms)
+    # Counting the lines reads only the footers of the files.
+    rows = behavior_lines(spark, data_dir).count()
+    counts = sliding_counts(views(spark, data_dir, trimmed=True), ["item_id"], "event_ms", size_ms, slide_ms, rows=rows)
     return counts.select("window_end_ms", "item_id", "cnt")
 
 
