@@ -23,6 +23,8 @@ from clickpulse.udf_shipping import ship_by_value
 
 # Places of the permutation table, a power of two.
 TABLE_BITS = 22
+# Texts are read in slices of about this many bytes, as each shingle takes all coordinates.
+SKETCHED_BYTES = 1 << 16
 # Signature coordinates per band.
 BAND_ROWS = 5
 # Largest accepted chance that a pair exactly at the threshold shares no band.
@@ -46,8 +48,10 @@ class CirculantSketcher:
     def __init__(self, bands: int, rows: int = BAND_ROWS, seed: int = 7):
         self.bands, self.rows = bands, rows
         coordinates = bands * rows
-        table = np.random.default_rng(seed).permutation(1 << TABLE_BITS).astype(np.uint32)
-        table = np.concatenate([table, table[:coordinates]])
+        # Shuffled in place, as every worker holds a table.
+        table = np.arange((1 << TABLE_BITS) + coordinates, dtype=np.uint32)
+        np.random.default_rng(seed).shuffle(table[: 1 << TABLE_BITS])
+        table[1 << TABLE_BITS :] = table[:coordinates]
         self.stretches = np.lib.stride_tricks.sliding_window_view(table, coordinates)
 
     def signatures(self, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -70,7 +74,7 @@ def _sketch(width: int, bands: int):
     def run(batches):
         hasher, sketcher = WordHasher(), CirculantSketcher(bands)
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1), 1 << 17):
+            for row, data, offsets in text_slices(batch.column(1), SKETCHED_BYTES):
                 shingles, first = shingle_sets(*hasher.words(data, offsets), width)
                 counts = np.diff(first)
                 full = counts > 0
@@ -99,7 +103,7 @@ def _shingles_of(width: int):
         hasher = WordHasher()
         for batch in batches:
             wanted = batch.column(2).to_numpy()
-            for row, data, offsets in text_slices(batch.column(1)):
+            for row, data, offsets in text_slices(batch.column(1), SKETCHED_BYTES):
                 shingles, first = shingle_sets(*hasher.words(data, offsets), width)
                 keep, lists = [], []
                 for i in range(len(first) - 1):

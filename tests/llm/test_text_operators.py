@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -86,6 +87,20 @@ def test_near_duplicate_groups(odd_docs, odd_texts):
     assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in rows) == expected
 
 
+def test_sketching_takes_little_more_memory_than_its_table():
+    texts = pa.array([" ".join(f"w{i * k % 9973}" for i in range(2000)) for k in range(1, 40)])
+    numbers = pa.array(range(len(texts)))
+    batch = pa.RecordBatch.from_arrays([numbers, texts, numbers], names=["id", "text", "row_hash"])
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in near_duplicates._sketch(5, near_duplicates.band_count(80))([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 2 * (4 << near_duplicates.TABLE_BITS)
+
+
 def test_one_of_each_near_duplicate_group_stays(odd_docs, odd_texts):
     kept = near_duplicates.drop_near_duplicates(odd_docs, 3, 85)
     assert kept.columns == odd_docs.columns
