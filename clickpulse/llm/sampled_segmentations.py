@@ -36,6 +36,8 @@ RARE = 1e-9
 RANK_OFFSET = 10
 # Sets of paths with less probability than this are rounding errors.
 LEAST_MASS = 1e-9
+# Texts whose words share lattices have about this many bytes.
+SAMPLED_BYTES = 1 << 16
 # Segmentations decoded at once.
 DECODED_ROWS = 500
 _HASH_BASE = np.uint64(0x100000001B3)
@@ -353,7 +355,7 @@ def _sample(path: str, k: int, with_ids: bool):
     def run(batches):
         pieces = Pieces(path)
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
+            for row, data, offsets in text_slices(batch.column(1), SAMPLED_BYTES):
                 distinct, texts = _distinct_words(data, offsets)
                 lattices = WordLattices(pieces, distinct)
                 doc_ids, seeds = (batch.column(i).slice(row, len(texts)).to_pylist() for i in (0, 2))
@@ -402,8 +404,8 @@ def decode_segmentations(segmentations: DataFrame, model_path: str, ids: str = "
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(model_path)
         for lists in batches:
-            parts = [pieces.decode_lists(lists.slice(i, DECODED_ROWS)) for i in range(0, len(lists), DECODED_ROWS)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            for i in range(0, len(lists), DECODED_ROWS):
+                yield pieces.decode_lists(lists.slice(i, DECODED_ROWS))
 
     return segmentations.withColumn(text, decoded(F.col(ids)))
 

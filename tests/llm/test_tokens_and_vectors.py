@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -118,6 +119,24 @@ def test_decoding_skips_null_and_unknown_ids(spark):
     assert sampled_segmentations.decode_segmentations(table.where("n < 1"), path).first().decoded is None
 
 
+def test_sampling_many_texts_takes_no_more_memory_than_a_few():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
+
+    def peak(n: int) -> int:
+        texts = [" ".join(f"w{100_000 + 1000 * k + i}" for i in range(1000)) for k in range(n)]
+        numbers = pa.array(range(n))
+        batch = pa.RecordBatch.from_arrays([numbers, pa.array(texts), numbers], names=["doc_id", "text", "seed"])
+        tracemalloc.start()
+        try:
+            for _ in sampled_segmentations._sample(path, 3, True)([batch]):
+                pass
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(80) < 1.3 * peak(20)
+
+
 def test_sampling_without_replacement_has_the_right_odds():
     path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
     lattices = sampled_segmentations.WordLattices(sampled_segmentations.Pieces(path), [b" in"])
