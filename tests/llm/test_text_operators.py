@@ -159,6 +159,12 @@ def test_passages_of_over_50_words_are_cut_whatever_their_bytes(spark):
         assert cleaned[i] == text.replace(passage, "")
 
 
+def test_a_task_searches_words_in_a_single_python_worker(odd_docs, capsys):
+    repeated_passages.repeated_word_spans(odd_docs).explain()
+    # One Python step finds the suffixes, another one merges them after the shuffle.
+    assert capsys.readouterr().out.count("MapInArrow") == 2
+
+
 @pytest.mark.parametrize("find", [repeated_passages.repeated_spans, repeated_passages.repeated_word_spans])
 def test_common_anchors_give_the_same_spans(odd_docs, find):
     by_sort, by_digest = (
