@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Generator, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +65,7 @@ class Pieces:
         self.log_weights = -np.log((ranks - ranks.min() + RANK_OFFSET) * np.log(len(ids)))
         # Most substrings are no piece; one bit per hash prefix rules them out without a search.
         self.known = np.zeros(1 << 22, dtype=bool)
-        self.known[(mix(self.hashes) >> np.uint64(42)).astype(np.int64)] = True
+        self.known[self._prefix(self.hashes)] = True
 
     @staticmethod
     def _hash(piece: bytes) -> int:
@@ -74,9 +74,13 @@ class Pieces:
             value = (value * int(_HASH_BASE) + byte + 1) % (1 << 64)
         return value
 
+    @staticmethod
+    def _prefix(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).view(np.int64)
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``hashes`` that are pieces, and their place in the vocabulary."""
-        maybe = np.flatnonzero(self.known[(mix(hashes) >> np.uint64(42)).astype(np.int64)])
+        maybe = np.flatnonzero(self.known[self._prefix(hashes)])
         place = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
         hit = self.hashes[place] == hashes[maybe]
         return maybe[hit], place[hit]
@@ -110,7 +114,7 @@ def _word_bounds(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:
+def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct words of a slice of texts, and each text as numbers of its words.
 
     Every text gets a space in front, as the vocabulary expects.
@@ -120,7 +124,7 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes],
     bounds = _word_bounds(data, texts)
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-    return words.dictionary.to_pylist(), np.split(words.indices.to_numpy().astype(np.int64), np.searchsorted(bounds, texts[1:-1]))
+    return words.dictionary, np.split(words.indices.to_numpy().astype(np.int64), np.searchsorted(bounds, texts[1:-1]))
 
 
 class WordLattices:
@@ -130,9 +134,11 @@ class WordLattices:
     whole text without spaces is one lattice as well.
     """
 
-    def __init__(self, pieces: Pieces, words: list[bytes]):
-        data = np.frombuffer(b"".join(words), dtype=np.uint8)
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    def __init__(self, pieces: Pieces, words: pa.Array | list[bytes]):
+        words = words if isinstance(words, pa.Array) else pa.array(words, pa.large_binary())
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+        data, sizes = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
         n, longest = len(data), max(pieces.longest, 4)
         self.pieces, self.data, self.sizes = pieces, data, sizes
         self.starts = np.cumsum(sizes) - sizes
@@ -148,41 +154,55 @@ class WordLattices:
                 matches.append((length, inside[found], place))
         # Few words have a piece near the vocabulary's longest.
         longest = max([4, *(length for length, _, _ in matches)])
-        # Log weight and id of the piece of each length that starts at each byte.
-        self.log_weight = np.full((n + 1, longest + 1), -np.inf)
+        # Positions count word ends too, so word w's byte p is at base[w] + p.
+        self.base = self.starts + np.arange(len(words))
+        # While all words are solved together, the same byte of all words lies side by side, longest
+        # word first: cell says where. The words that go on are then the first ones of each stretch.
+        order = np.argsort(-sizes, kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        going_on = np.searchsorted(-sizes[order], -np.arange(int(sizes.max(initial=0)) + 1), side="right")
+        stretch = np.cumsum(going_on) - going_on
+        word = np.repeat(np.arange(len(words)), sizes + 1)
+        self.cell = stretch[np.arange(n + len(words)) - self.base[word]] + rank[word]
+        cell = self.cell[np.arange(n) + np.repeat(np.arange(len(words)), sizes)]
+        # Id and log weight of the piece of each length that starts at each byte.
         self.piece = np.full((n + 1, longest + 1), -1, dtype=np.int32)
+        self.log_weight = np.full((longest + 1, n + len(words)), -np.inf)
         for length, at, place in matches:
-            self.log_weight[at, length] = pieces.log_weights[place]
             self.piece[at, length] = pieces.ids[place]
+            self.log_weight[length, cell[at]] = pieces.log_weights[place]
         lead = np.flatnonzero((data & 0xC0) != 0x80)
         character = 1 + (data[lead] >= 0xC0) + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
         bare = self.piece[lead, character] < 0
-        self.log_weight[lead[bare], character[bare]] = np.log(RARE)
-        # Log of the total weight of all paths from a word's start to each byte. Positions count
-        # word ends too, so word w's byte p is at starts[w] + w + p.
-        self.base = self.starts + np.arange(len(words))
-        self.log_total = np.full(n + len(words), -np.inf)
-        self.log_total[self.base] = 0
+        self.log_weight[character[bare], cell[lead[bare]]] = np.log(RARE)
+        # Log of the total weight of all paths from a word's start to each byte.
+        log_total = np.full(n + len(words), -np.inf)
+        log_total[: len(words)] = 0
         # Chances that the last piece before each byte is at most so long.
         self.reach = np.ones((n + len(words), longest + 1))
         self.reach[:, 0] = 0
-        order = np.argsort(-sizes, kind="stable")
-        for end in range(1, int(sizes.max(initial=0)) + 1):
-            words_here = order[: np.searchsorted(-sizes[order], -end, side="right")]
-            at = self.base[words_here] + end
-            lengths = np.arange(1, min(end, longest) + 1)
-            logs = self.log_total[at[:, None] - lengths] + self.log_weight[(self.starts[words_here] + end)[:, None] - lengths, lengths]
-            top = logs.max(axis=1)
+        for end in range(1, len(going_on)):
+            count = going_on[end]
+            logs = np.empty((min(end, longest), count))
+            for length, row in enumerate(logs, start=1):
+                first = stretch[end - length]
+                np.add(log_total[first : first + count], self.log_weight[length, first : first + count], out=row)
+            top = logs.max(axis=0)
             # Inside a character no piece ends.
             ends = np.isfinite(top)
-            at, top = at[ends], top[ends]
-            reach = np.cumsum(np.exp(logs[ends] - top[:, None]), axis=1)
-            self.log_total[at] = top + np.log(reach[:, -1])
-            self.reach[at, 1 : len(lengths) + 1] = reach / reach[:, -1:]
+            if not ends.all():
+                logs, top = logs[:, ends], top[ends]
+            logs -= top
+            reach = np.cumsum(np.exp(logs, out=logs), axis=0, out=logs)
+            log_total[stretch[end] + np.flatnonzero(ends)] = top + np.log(reach[-1])
+            reach /= reach[-1].copy()
+            self.reach[self.base[order[:count][ends]] + end, 1 : len(reach) + 1] = reach.T
+        self.log_total = log_total[self.cell]
         # Chance that a word is cut at all, and the log weight of the word as one piece.
         one = np.minimum(sizes, longest)
         self.cut_chance = np.where(sizes <= longest, self.reach[self.base + sizes, one - 1], np.inf)
-        self.uncut_log = self.log_weight[self.starts, one] - self.log_total[self.base + sizes]
+        self.uncut_log = self.log_weight[one, self.cell[self.base]] - self.log_total[self.base + sizes]
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path for each word: the bytes of the words after which it cuts, log probability per word."""
@@ -199,10 +219,10 @@ class WordLattices:
         log = -self.log_total[self.base[own] + end]
         step = 1
         while len(active):
-            length = (self.reach[self.base[own] + end] <= share[:, None]).sum(axis=1)
+            length = (self.reach[self.base[own] + end] > share[:, None]).argmax(axis=1)
             cuts[first + end - 1] = True
             end = end - length
-            log += self.log_weight[self.starts[own] + end, length]
+            log += self.log_weight[length, self.cell[self.base[own] + end]]
             logs[active] = log
             step += 1
             more = end > 0
@@ -216,7 +236,7 @@ class WordLattices:
 
         ``taken`` maps paths, as numbers whose bit p is the cut after byte p, to their log probability.
         """
-        start, base, end = self.starts[word], self.base[word], int(self.sizes[word])
+        base, end = self.base[word], int(self.sizes[word])
         cuts = np.zeros(end, dtype=bool)
         whole = self.log_total[base + end]
         weight, step = 0.0, 0
@@ -237,12 +257,16 @@ class WordLattices:
                 length = int(mass.argmax()) + 1
             rivals = {other: p for other, p in rivals.items() if next_length[other] == length}
             end -= length
-            weight += self.log_weight[start + end, length]
+            weight += self.log_weight[length, self.cell[base + end]]
             step += 1
         return cuts, float(min(weight - whole, 0.0))
 
     def ids(self, words: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """Piece ids of the paths with these cuts, joined."""
+        return self.ids_and_ends(words, cuts)[0]
+
+    def ids_and_ends(self, words: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`ids`, and the byte of the joined words at which each id's piece ends."""
         end = np.flatnonzero(cuts) + 1
         length = np.diff(end, prepend=0)
         sizes = self.sizes[words]
@@ -252,103 +276,117 @@ class WordLattices:
         ids = self.piece[at, length]
         bare = ids < 0
         if not bare.any():
-            return ids
+            return ids, end
         copies = np.where(bare, length, 1)
         out = np.repeat(ids, copies)
         place = np.arange(len(out)) - np.repeat(np.cumsum(copies) - copies, copies)
         spelled = out < 0
         out[spelled] = self.data[(np.repeat(at, copies) + place)[spelled]] + self.pieces.first_byte
-        return out
+        return out, np.repeat(end, copies)
 
 
 def _path_number(cuts: np.ndarray) -> int:
     return int.from_bytes(np.packbits(cuts, bitorder="little").tobytes(), "little")
 
 
-def _gumbel_below(top: float, location: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-    """Largest perturbed values of sets with log mass ``location``, given that none exceeds ``top``."""
+def _gumbel_below(top: np.ndarray, location: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """Largest perturbed values of sets with log mass ``location``, given that none exceeds its ``top``."""
     with np.errstate(divide="ignore", over="ignore", invalid="ignore"):
         value = location - np.log(np.exp(location - top) - np.log(uniform))
     return np.where(np.isfinite(location), value, -np.inf)
 
 
-Paths = list[tuple[np.ndarray, float, float]]
+def _uniform(seeds: np.ndarray) -> np.ndarray:
+    return (mix(seeds) >> np.uint64(11)) * 2.0**-53
 
 
-def _search(lattices: WordLattices, words: np.ndarray, key: int, k: int) -> Generator[tuple, tuple, Paths]:
-    """The search of :func:`sample_paths` for one text.
+class PathSampler:
+    """Draws up to ``k`` different paths of each of many texts, all texts at once.
 
-    Yields the words and seeds of the paths it needs and is sent what ``lattices.draw`` gives for them.
+    ``cuts`` holds, for each draw, the paths of all texts laid end to end. Text ``t`` has
+    ``counts[t]`` paths, with log probabilities ``totals[:, t]`` and chances ``inclusion[:, t]``
+    of being among the ``k``, given the best perturbed value left outside. A text with fewer
+    paths gives them all, each with probability 1.
     """
-    place = np.arange(len(words), dtype=np.uint64)
-    first_byte = np.cumsum(lattices.sizes[words]) - lattices.sizes[words]
-    salt = mix(np.array([key % (1 << 64)], np.uint64))
-    seeds = lambda draw, at=slice(None): mix(place[at] + (np.uint64(draw << 40) + salt)) << np.uint64(8)
-    uniforms = lambda draw, at=slice(None): ((mix(seeds(draw, at)) >> np.uint64(11)) + 0.5) * 2.0**-53
-    cuts, logs = yield words, seeds(0)
-    # The largest value over all paths, whose total probability is 1.
-    best = float(-np.log(-np.log(uniforms(1, slice(1))[0])))
-    found, sets, split, taken = [], [], 0, {}
-    draws = 2
-    while True:
-        found.append((cuts, logs))
-        # What is left of this path's set: paths that first differ from it at word i.
-        before = np.cumsum(logs) - logs
-        mass = -np.expm1(logs)
-        if taken:
-            mass[split] -= sum(map(np.exp, taken.values()))
-        location = np.where(mass > LEAST_MASS, before + np.log(np.maximum(mass, LEAST_MASS)), -np.inf)
-        location[:split] = -np.inf
-        sets.append((_gumbel_below(best, location, uniforms(draws)), split, taken))
-        draws += 1
-        tops = [values.max() for values, _, _ in sets]
-        source = int(np.argmax(tops))
-        best = float(tops[source])
-        if len(found) == k or best == -np.inf:
-            break
-        values, old_split, old_taken = sets[source]
-        split = int(values.argmax())
-        values[split] = -np.inf
-        old_cuts, old_logs = found[source]
-        start, size = first_byte[split], lattices.sizes[words[split]]
-        own = _path_number(old_cuts[start : start + size])
-        taken = {own: float(old_logs[split])} | (old_taken if split == old_split else {})
-        cuts, logs = yield words[split:], seeds(draws, slice(split, None))
-        steps = np.arange(size, dtype=np.uint64) + seeds(draws + 1, slice(split, split + 1))
-        cuts[:size], logs[0] = lattices.draw_other(words[split], taken, (mix(steps) >> np.uint64(11)) * 2.0**-53)
-        draws += 2
-        cuts, logs = np.concatenate([old_cuts[:start], cuts]), np.concatenate([old_logs[:split], logs])
-    totals = [float(logs.sum()) for _, logs in found]
-    return [(cuts, total, float(-np.expm1(-np.exp(min(total - best, 700.0))))) for (cuts, _), total in zip(found, totals)]
-
-
-def sample_all_paths(lattices: WordLattices, texts: list[np.ndarray], keys: list[int], k: int) -> list[Paths]:
-    """:func:`sample_paths` of many texts, whose words are drawn together."""
-    searches = [_search(lattices, words, key, k) for words, key in zip(texts, keys)]
-    results: list[Paths] = [[] for _ in texts]
-    wanted = {i: next(search) for i, search in enumerate(searches)}
-    while wanted:
-        words, seeds = (np.concatenate(parts) for parts in zip(*wanted.values()))
-        cuts, logs = lattices.draw(words, seeds)
-        word_ends = np.cumsum([len(own) for own, _ in wanted.values()])
-        byte_ends = np.cumsum(lattices.sizes[words])[word_ends - 1]
-        answers = zip(list(wanted), np.split(cuts, byte_ends[:-1]), np.split(logs, word_ends[:-1]))
-        wanted = {}
-        for i, own_cuts, own_logs in answers:
-            try:
-                wanted[i] = searches[i].send((own_cuts, own_logs))
-            except StopIteration as done:
-                results[i] = done.value
-    return results
-
-
-def sample_paths(lattices: WordLattices, words: np.ndarray, key: int, k: int) -> Paths:
-    """Up to ``k`` different paths of a text: its cuts, log probability, inclusion probability.
-
-    The inclusion probability is that of being among the ``k``, given the best perturbed value
-    left outside. A text with fewer paths gives them all, each with probability 1.
-    """
-    return sample_all_paths(lattices, [words], [key], k)[0]
+
+    def __init__(self, lattices: WordLattices, texts: list[np.ndarray], keys: list[int], k: int):
+        self.words = np.concatenate(texts)
+        ends = np.cumsum([len(words) for words in texts])
+        firsts = np.r_[0, ends[:-1]]
+        spans = [slice(a, b) for a, b in zip(firsts.tolist(), ends.tolist())]
+        owner = np.repeat(np.arange(len(texts)), ends - firsts)
+        sizes = lattices.sizes[self.words]
+        first_byte = np.cumsum(sizes) - sizes
+        self.byte_ends = first_byte[ends - 1] + sizes[ends - 1]
+        salts = mix(np.array([key % (1 << 64) for key in keys], np.uint64))
+        places = (np.arange(len(owner)) - firsts[owner]).astype(np.uint64) + salts[owner]
+        seeds = lambda draw, at=slice(None): mix(places[at] + np.uint64(draw << 40)) << np.uint64(8)
+        uniforms = lambda draw, at=slice(None): _uniform(seeds(draw, at)) + 2.0**-54
+
+        cuts, logs = lattices.draw(self.words, seeds(0))
+        # The largest value over all paths of a text, whose total probability is 1.
+        best = -np.log(-np.log(uniforms(1, firsts)))
+        self.cuts, all_logs, sets, splits, taken = [], [], [], [], []
+        split, rivals = firsts, [{} for _ in texts]
+        self.counts = np.zeros(len(texts), np.int64)
+        active = np.ones(len(texts), bool)
+        draws = 2
+        while True:
+            self.cuts.append(cuts)
+            all_logs.append(logs)
+            splits.append(split)
+            taken.append(rivals)
+            self.counts[active] += 1
+            # What is left of a path's set: paths that first differ from it at word i.
+            before = np.empty(len(logs))
+            for span in spans:
+                np.add.accumulate(logs[span], out=before[span])
+            before -= logs
+            mass = -np.expm1(logs)
+            for t in np.flatnonzero(active):
+                if rivals[t]:
+                    mass[split[t]] -= sum(map(np.exp, rivals[t].values()))
+            location = np.where(mass > LEAST_MASS, before + np.log(np.maximum(mass, LEAST_MASS)), -np.inf)
+            location[(np.arange(len(owner)) < split[owner]) | ~active[owner]] = -np.inf
+            sets.append(_gumbel_below(best[owner], location, uniforms(draws)))
+            draws += 1
+            tops = np.array([np.maximum.reduceat(values, firsts) for values in sets])
+            source = tops.argmax(axis=0)
+            best = np.where(active, tops.max(axis=0), best)
+            active &= best > -np.inf
+            if len(sets) == k or not active.any():
+                break
+            # The best set of each text is split by the first word at which its paths differ.
+            split = firsts.copy()
+            rivals = [{} for _ in texts]
+            chosen = np.flatnonzero(active)
+            for t in chosen:
+                s = source[t]
+                at = split[t] = firsts[t] + sets[s][spans[t]].argmax()
+                sets[s][at] = -np.inf
+                own = _path_number(self.cuts[s][first_byte[at] : first_byte[at] + sizes[at]])
+                rivals[t] = {own: float(all_logs[s][at])} | (taken[s][t] if at == splits[s][t] else {})
+            word_source = source[owner]
+            logs = np.choose(word_source, all_logs)
+            cuts = np.choose(np.repeat(word_source, sizes), self.cuts)
+            redrawn = active[owner] & (np.arange(len(owner)) >= split[owner])
+            cuts[np.repeat(redrawn, sizes)], logs[redrawn] = lattices.draw(self.words[redrawn], seeds(draws, redrawn))
+            at = split[chosen]
+            steps = np.concatenate([np.arange(size, dtype=np.uint64) for size in sizes[at]])
+            shares = _uniform(steps + np.repeat(seeds(draws + 1, at), sizes[at]))
+            shares = np.split(shares, np.cumsum(sizes[at])[:-1])
+            for t, word, share in zip(chosen, at, shares):
+                own_cuts, logs[word] = lattices.draw_other(self.words[word], rivals[t], share)
+                cuts[first_byte[word] : first_byte[word] + sizes[word]] = own_cuts
+            draws += 2
+        self.totals = np.array([[logs[span].sum() for span in spans] for logs in all_logs])
+        self.inclusion = -np.expm1(-np.exp(np.minimum(self.totals - best, 700.0)))
+
+
+def sample_paths(lattices: WordLattices, words: np.ndarray, key: int, k: int) -> list[tuple[np.ndarray, float, float]]:
+    """Up to ``k`` different paths of a text: its cuts, log probability, inclusion probability."""
+    found = PathSampler(lattices, [words], [key], k)
+    return [(found.cuts[i], float(found.totals[i, 0]), float(found.inclusion[i, 0])) for i in range(found.counts[0])]
 
 
 def _sample(path: str, k: int, with_ids: bool):
@@ -359,18 +397,23 @@ def _sample(path: str, k: int, with_ids: bool):
                 distinct, texts = _distinct_words(data, offsets)
                 lattices = WordLattices(pieces, distinct)
                 doc_ids, seeds = (batch.column(i).slice(row, len(texts)).to_pylist() for i in (0, 2))
+                found = PathSampler(lattices, texts, seeds, k)
+                samples = []
+                for cuts in found.cuts:
+                    joined, ends = lattices.ids_and_ends(found.words, cuts)
+                    samples.append(np.split(joined, np.searchsorted(ends, found.byte_ends[:-1], side="right")))
                 rows, ids = [], []
-                for doc_id, own, paths in zip(doc_ids, texts, sample_all_paths(lattices, texts, seeds, k)):
-                    for i, (cuts, log_probability, inclusion) in enumerate(paths, start=1):
-                        found = lattices.ids(own, cuts)
-                        rows.append((doc_id, i, len(found), zlib.crc32(found.astype("<u4").tobytes()), log_probability, inclusion))
-                        if with_ids:
-                            ids.append(found)
+                for t, doc_id in enumerate(doc_ids):
+                    for i in range(found.counts[t]):
+                        own = samples[i][t]
+                        rows.append((doc_id, i + 1, len(own), zlib.crc32(own.astype("<u4").tobytes()), found.totals[i, t], found.inclusion[i, t]))
+                        ids.append(own)
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
                 names = ["doc_id", "sample", "n_pieces", "ids_crc32", "log_probability", "inclusion"]
                 if with_ids:
-                    columns.append(pa.array(ids, pa.list_(pa.int32())))
+                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32())))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 

@@ -151,6 +151,28 @@ def test_sampling_without_replacement_has_the_right_odds():
         assert included[path_cuts] / runs == pytest.approx(expected, abs=0.04)
 
 
+def test_many_texts_are_sampled_in_as_many_steps_as_a_few(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
+    steps, mix = Counter(), sampled_segmentations.mix
+
+    def counted(n):
+        def run(values):
+            steps[n] += 1
+            return mix(values)
+
+        return run
+
+    samples = {}
+    for n in (10, 80):
+        monkeypatch.setattr(sampled_segmentations, "mix", counted(n))
+        texts = [" ".join(f"word{i}x{k}" for k in range(20)) for i in range(n)]
+        batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(texts), pa.array(range(n))], names=["doc_id", "text", "seed"])
+        samples[n] = pa.Table.from_batches(sampled_segmentations._sample(path, 3, True)([batch])).to_pylist()
+    assert steps[80] < 2 * steps[10]
+    # A text's samples do not depend on the texts beside it.
+    assert len(samples[80]) == 240 and [r["ids"] for r in samples[80][:30]] == [r["ids"] for r in samples[10]]
+
+
 def test_a_piece_can_lie_anywhere_in_a_long_word():
     path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
     pieces = sampled_segmentations.Pieces(path)
