@@ -143,6 +143,16 @@ def test_repeated_passages(spark, odd_docs, odd_texts):
     assert repeated_passages.remove_repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_document_repeats_return_the_remaining_text(spark, odd_docs, odd_texts, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    texts = [np.frombuffer((t or "").encode(), np.uint8) for _, t in odd_texts]
+    masks = repeated_bytes([t.tobytes() for t in texts], repeated_passages.MATCH_BYTES)
+    left = [text[~mask].tobytes() for text, mask in zip(texts, masks)]
+    expected = Counter((i, hashlib.sha256(t).hexdigest(), t.decode(errors="ignore")) for (i, _), t in zip(odd_texts, left))
+    rows = repeated_passages.document_repeats(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.kept_sha256, r.text) for r in rows) == expected
+
+
 def test_passages_of_over_50_words_are_cut_whatever_their_bytes(spark):
     rng = random.Random(8)
     own = lambda: " ".join(words(rng, 30))
