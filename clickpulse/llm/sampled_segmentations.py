@@ -13,9 +13,12 @@ lattices, each solved once for all places where its word occurs.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +40,13 @@ RANK_OFFSET = 10
 # Sets of paths with less probability than this are rounding errors.
 LEAST_MASS = 1e-9
 # Texts whose words share lattices have about this many bytes.
-SAMPLED_BYTES = 1 << 16
+SAMPLED_BYTES = 1 << 17
 # Segmentations decoded at once.
 DECODED_ROWS = 500
+# Pieces are looked up by so many bits of their hash.
+PREFIX_BITS = 18
 _HASH_BASE = np.uint64(0x100000001B3)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces:
@@ -50,7 +56,7 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.bytes: list[bytes] = []
         self.first_byte = model.piece_to_id("<0x00>")
-        entries = []
+        ids, ranks = [], []
         for i in range(model.get_piece_size()):
             if model.is_byte(i):
                 self.bytes.append(bytes([i - self.first_byte]))
@@ -58,32 +64,43 @@ class Pieces:
                 self.bytes.append(b"")
             else:
                 self.bytes.append(model.id_to_piece(i).replace("▁", " ").encode())
-                entries.append((self._hash(self.bytes[-1]), i, -model.get_score(i)))
-        self.longest = max(len(self.bytes[i]) for _, i, _ in entries)
-        hashes, ids, ranks = zip(*sorted(entries))
-        self.hashes, self.ids, ranks = np.array(hashes, np.uint64), np.array(ids), np.array(ranks)
-        self.log_weights = -np.log((ranks - ranks.min() + RANK_OFFSET) * np.log(len(ids)))
-        # Most substrings are no piece; one bit per hash prefix rules them out without a search.
-        self.known = np.zeros(1 << 22, dtype=bool)
-        self.known[self._prefix(self.hashes)] = True
+                ids.append(i)
+                ranks.append(-model.get_score(i))
+        whole, beginnings = self._hash_all([self.bytes[i] for i in ids])
+        # Hashes of all pieces and of what they begin with, and the places of the pieces among them.
+        self.hashes = np.r_[np.unique(beginnings), np.iinfo(np.uint64).max]
+        place = np.searchsorted(self.hashes, whole)
+        self.ids, self.log_weights = np.full(len(self.hashes), -1), np.full(len(self.hashes), -np.inf)
+        ranks = np.array(ranks)
+        self.ids[place] = ids
+        self.log_weights[place] = -np.log((ranks - ranks.min() + RANK_OFFSET) * np.log(len(ids)))
+        # The first place of the hashes that start with the same bits.
+        self.first = np.searchsorted(self.hashes, np.arange(1 << PREFIX_BITS, dtype=np.uint64) << np.uint64(64 - PREFIX_BITS))
 
     @staticmethod
-    def _hash(piece: bytes) -> int:
-        value = 0
-        for byte in piece:
-            value = (value * int(_HASH_BASE) + byte + 1) % (1 << 64)
-        return value
-
-    @staticmethod
-    def _prefix(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).view(np.int64)
+    def _hash_all(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each piece, and those of everything that a piece begins with."""
+        data, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(piece) for piece in pieces])
+        starts, hashes, beginnings = np.cumsum(sizes) - sizes, np.zeros(len(pieces), np.uint64), []
+        for length in range(int(sizes.max())):
+            own = np.flatnonzero(sizes > length)
+            hashes[own] = hashes[own] * _HASH_BASE + data[starts[own] + length] + np.uint64(1)
+            beginnings.append(hashes[own])
+        return hashes * _SPREAD, np.concatenate(beginnings) * _SPREAD
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``hashes`` that are pieces, and their place in the vocabulary."""
-        maybe = np.flatnonzero(self.known[self._prefix(hashes)])
-        place = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-        hit = self.hashes[place] == hashes[maybe]
-        return maybe[hit], place[hit]
+        """Positions in ``hashes`` with which some piece begins, and their place in the vocabulary."""
+        hashes = hashes * _SPREAD
+        place = self.first.take((hashes >> np.uint64(64 - PREFIX_BITS)).view(np.int64))
+        known = self.hashes.take(place)
+        found, behind = known == hashes, np.flatnonzero(known < hashes)
+        while len(behind):
+            place[behind] += 1
+            known, wanted = self.hashes.take(place.take(behind)), hashes.take(behind)
+            found[behind] = known == wanted
+            behind = behind.take(np.flatnonzero(known < wanted))
+        found = np.flatnonzero(found)
+        return found, place.take(found)
 
     def decode(self, ids) -> str:
         """The text of a segmentation."""
@@ -139,20 +156,23 @@ class WordLattices:
         _, offsets, data = words.buffers()
         offsets = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
         data, sizes = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
-        n, longest = len(data), max(pieces.longest, 4)
+        n = len(data)
         self.pieces, self.data, self.sizes = pieces, data, sizes
         self.starts = np.cumsum(sizes) - sizes
         room = np.repeat(self.starts + sizes, sizes) - np.arange(n)
         matches = []
         inside, hashes, values = np.arange(n), np.zeros(n, np.uint64), data.astype(np.uint64) + np.uint64(1)
-        for length in range(1, longest + 1):
-            fits = room[inside] >= length
-            inside = inside[fits]
-            hashes = hashes[fits] * _HASH_BASE + values[inside + length - 1]
+        length = 0
+        while len(inside):
+            length += 1
+            hashes = hashes * _HASH_BASE + values.take(inside + (length - 1))
             found, place = pieces.find(hashes)
-            if len(found):
-                matches.append((length, inside[found], place))
-        # Few words have a piece near the vocabulary's longest.
+            inside, hashes = inside.take(found), hashes.take(found)
+            whole = np.flatnonzero(pieces.ids.take(place) >= 0)
+            if len(whole):
+                matches.append((length, inside.take(whole), place.take(whole)))
+            more = np.flatnonzero(room.take(inside) > length)
+            inside, hashes = inside.take(more), hashes.take(more)
         longest = max([4, *(length for length, _, _ in matches)])
         # Positions count word ends too, so word w's byte p is at base[w] + p.
         self.base = self.starts + np.arange(len(words))
@@ -167,41 +187,40 @@ class WordLattices:
         self.cell = stretch[np.arange(n + len(words)) - self.base[word]] + rank[word]
         cell = self.cell[np.arange(n) + np.repeat(np.arange(len(words)), sizes)]
         # Id and log weight of the piece of each length that starts at each byte.
-        self.piece = np.full((n + 1, longest + 1), -1, dtype=np.int32)
+        self.piece = np.full((longest + 1, n + 1), -1, dtype=np.int32)
         self.log_weight = np.full((longest + 1, n + len(words)), -np.inf)
         for length, at, place in matches:
-            self.piece[at, length] = pieces.ids[place]
-            self.log_weight[length, cell[at]] = pieces.log_weights[place]
+            self.piece[length][at] = pieces.ids.take(place)
+            self.log_weight[length][cell.take(at)] = pieces.log_weights.take(place)
         lead = np.flatnonzero((data & 0xC0) != 0x80)
         character = 1 + (data[lead] >= 0xC0) + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
-        bare = self.piece[lead, character] < 0
+        bare = self.piece[character, lead] < 0
         self.log_weight[character[bare], cell[lead[bare]]] = np.log(RARE)
         # Log of the total weight of all paths from a word's start to each byte.
         log_total = np.full(n + len(words), -np.inf)
         log_total[: len(words)] = 0
         # Chances that the last piece before each byte is at most so long.
-        self.reach = np.ones((n + len(words), longest + 1))
-        self.reach[:, 0] = 0
+        self.reach = np.zeros((longest + 1, n + len(words)))
         for end in range(1, len(going_on)):
-            count = going_on[end]
-            logs = np.empty((min(end, longest), count))
+            count, own = going_on[end], slice(stretch[end], stretch[end] + going_on[end])
+            logs = self.reach[1 : min(end, longest) + 1, own]
             for length, row in enumerate(logs, start=1):
                 first = stretch[end - length]
                 np.add(log_total[first : first + count], self.log_weight[length, first : first + count], out=row)
             top = logs.max(axis=0)
             # Inside a character no piece ends.
             ends = np.isfinite(top)
-            if not ends.all():
-                logs, top = logs[:, ends], top[ends]
+            top[~ends] = 0
             logs -= top
-            reach = np.cumsum(np.exp(logs, out=logs), axis=0, out=logs)
-            log_total[stretch[end] + np.flatnonzero(ends)] = top + np.log(reach[-1])
-            reach /= reach[-1].copy()
-            self.reach[self.base[order[:count][ends]] + end, 1 : len(reach) + 1] = reach.T
+            np.cumsum(np.exp(logs, out=logs), axis=0, out=logs)
+            total = np.where(ends, logs[-1], 1)
+            log_total[own] = np.where(ends, top + np.log(total), -np.inf)
+            logs /= total
+            self.reach[end + 1 :, own] = 1
         self.log_total = log_total[self.cell]
         # Chance that a word is cut at all, and the log weight of the word as one piece.
         one = np.minimum(sizes, longest)
-        self.cut_chance = np.where(sizes <= longest, self.reach[self.base + sizes, one - 1], np.inf)
+        self.cut_chance = np.where(sizes <= longest, self.reach[one - 1, self.cell[self.base + sizes]], np.inf)
         self.uncut_log = self.log_weight[one, self.cell[self.base]] - self.log_total[self.base + sizes]
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,50 +233,60 @@ class WordLattices:
         logs = self.uncut_log[words]
         share = (mix(seeds + np.uint64(1)) >> np.uint64(11)) * (2.0**-53)
         active = np.flatnonzero(share < self.cut_chance[words])
-        own, share, seeds = words[active], share[active], seeds[active]
-        end, first = sizes[active], last[active] + 1 - sizes[active]
-        log = -self.log_total[self.base[own] + end]
+        share, seeds, base, end = share[active], seeds[active], self.base[words[active]], sizes[active]
+        # From places in the lattices to the bytes before them.
+        moved = last[active] - end - base
+        place = base + end
+        log = -self.log_total[place]
+        cell = self.cell[place]
         step = 1
         while len(active):
-            length = (self.reach[self.base[own] + end] > share[:, None]).argmax(axis=1)
-            cuts[first + end - 1] = True
-            end = end - length
-            log += self.log_weight[length, self.cell[self.base[own] + end]]
+            cuts[place + moved] = True
+            length = np.ones(len(active), np.int16)
+            for reach in self.reach[1:-1]:
+                length += reach.take(cell) <= share
+            length = length.astype(np.int64)
+            place -= length
+            cell = self.cell.take(place)
+            log += self.log_weight.ravel().take(length * self.log_weight.shape[1] + cell)
             logs[active] = log
             step += 1
-            more = end > 0
-            active, own, end, first, log, seeds = (values[more] for values in (active, own, end, first, log, seeds))
+            more = np.flatnonzero(place > base)
+            active, base, place, moved, cell, log, seeds = (v.take(more) for v in (active, base, place, moved, cell, log, seeds))
             share = (mix(seeds + np.uint64(step)) >> np.uint64(11)) * (2.0**-53)
         # Rounding can leave the only path of a word with slightly more than all probability.
         return cuts, np.minimum(logs, 0)
 
-    def draw_other(self, word: int, taken: dict[int, float], uniforms: np.ndarray) -> tuple[np.ndarray, float]:
+    def draw_other(self, word: int, taken: dict[int, float], uniforms: list[float]) -> tuple[np.ndarray, float]:
         """Like :meth:`draw` for one word, but a path that is not in ``taken``.
 
         ``taken`` maps paths, as numbers whose bit p is the cut after byte p, to their log probability.
         """
-        base, end = self.base[word], int(self.sizes[word])
+        base, end = int(self.base[word]), int(self.sizes[word])
         cuts = np.zeros(end, dtype=bool)
-        whole = self.log_total[base + end]
+        cell = self.cell[base + end]
+        whole = float(self.log_total[base + end])
         weight, step = 0.0, 0
         # The taken paths that share the pieces chosen so far.
         rivals = dict(taken)
         while end:
             cuts[end - 1] = True
             # Chances of the next piece, and of each rival, among the paths that share the pieces chosen so far.
-            mass = np.diff(self.reach[base + end])
-            shared = weight + self.log_total[base + end] - whole
+            reach = self.reach[:, cell].tolist()
+            mass = [upper - lower for lower, upper in zip(reach, reach[1:])]
+            shared = weight + float(self.log_total[base + end]) - whole
             next_length = {}
             for other, log_probability in rivals.items():
                 next_length[other] = end - (other & ((1 << (end - 1)) - 1)).bit_length()
-                mass[next_length[other] - 1] -= np.exp(min(log_probability - shared, 0.0))
-            reach = np.cumsum(np.maximum(mass, 0))
-            length = int(np.searchsorted(reach, uniforms[step] * reach[-1], side="right")) + 1
+                mass[next_length[other] - 1] -= math.exp(min(log_probability - shared, 0.0))
+            reach = list(accumulate(max(chance, 0.0) for chance in mass))
+            length = bisect_right(reach, uniforms[step] * reach[-1]) + 1
             if length > min(end, len(mass)):
-                length = int(mass.argmax()) + 1
+                length = mass.index(max(mass)) + 1
             rivals = {other: p for other, p in rivals.items() if next_length[other] == length}
             end -= length
-            weight += self.log_weight[length, self.cell[base + end]]
+            cell = self.cell[base + end]
+            weight += float(self.log_weight[length, cell])
             step += 1
         return cuts, float(min(weight - whole, 0.0))
 
@@ -273,10 +302,15 @@ class WordLattices:
         # From places in the text to places in the distinct words.
         moved = self.starts[words] - (np.cumsum(sizes) - sizes)
         at = end - length + np.repeat(moved, sizes)[end - 1]
-        ids = self.piece[at, length]
-        bare = ids < 0
-        if not bare.any():
+        ids = self.piece[length, at]
+        bare = np.flatnonzero(ids < 0)
+        # Most characters without a piece are a single byte.
+        ids[bare] = self.data[at[bare]] + self.pieces.first_byte
+        bare = bare[length[bare] > 1]
+        if not len(bare):
             return ids, end
+        ids[bare] = -1
+        bare = ids < 0
         copies = np.where(bare, length, 1)
         out = np.repeat(ids, copies)
         place = np.arange(len(out)) - np.repeat(np.cumsum(copies) - copies, copies)
@@ -366,9 +400,9 @@ class PathSampler:
                 sets[s][at] = -np.inf
                 own = _path_number(self.cuts[s][first_byte[at] : first_byte[at] + sizes[at]])
                 rivals[t] = {own: float(all_logs[s][at])} | (taken[s][t] if at == splits[s][t] else {})
-            word_source = source[owner]
-            logs = np.choose(word_source, all_logs)
-            cuts = np.choose(np.repeat(word_source, sizes), self.cuts)
+            logs, cuts = np.empty_like(logs), np.empty_like(cuts)
+            for s, span, a, b in zip(source.tolist(), spans, [0, *self.byte_ends[:-1].tolist()], self.byte_ends.tolist()):
+                logs[span], cuts[a:b] = all_logs[s][span], self.cuts[s][a:b]
             redrawn = active[owner] & (np.arange(len(owner)) >= split[owner])
             cuts[np.repeat(redrawn, sizes)], logs[redrawn] = lattices.draw(self.words[redrawn], seeds(draws, redrawn))
             at = split[chosen]
@@ -376,7 +410,7 @@ class PathSampler:
             shares = _uniform(steps + np.repeat(seeds(draws + 1, at), sizes[at]))
             shares = np.split(shares, np.cumsum(sizes[at])[:-1])
             for t, word, share in zip(chosen, at, shares):
-                own_cuts, logs[word] = lattices.draw_other(self.words[word], rivals[t], share)
+                own_cuts, logs[word] = lattices.draw_other(self.words[word], rivals[t], share.tolist())
                 cuts[first_byte[word] : first_byte[word] + sizes[word]] = own_cuts
             draws += 2
         self.totals = np.array([[logs[span].sum() for span in spans] for logs in all_logs])
@@ -389,33 +423,38 @@ def sample_paths(lattices: WordLattices, words: np.ndarray, key: int, k: int) ->
     return [(found.cuts[i], float(found.totals[i, 0]), float(found.inclusion[i, 0])) for i in range(found.counts[0])]
 
 
+def _sample_slice(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, doc_ids: list, seeds: list[int], k: int, with_ids: bool) -> pa.RecordBatch:
+    """The samples of a slice of texts. Nothing else of it stays in memory for the next slice."""
+    distinct, texts = _distinct_words(data, offsets)
+    lattices = WordLattices(pieces, distinct)
+    found = PathSampler(lattices, texts, seeds, k)
+    samples = []
+    for cuts in found.cuts:
+        joined, ends = lattices.ids_and_ends(found.words, cuts)
+        samples.append(np.split(joined, np.searchsorted(ends, found.byte_ends[:-1], side="right")))
+    rows, ids = [], []
+    for t, doc_id in enumerate(doc_ids):
+        for i in range(found.counts[t]):
+            own = samples[i][t]
+            rows.append((doc_id, i + 1, len(own), zlib.crc32(own.astype("<u4").tobytes()), found.totals[i, t], found.inclusion[i, t]))
+            ids.append(own)
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+    names = ["doc_id", "sample", "n_pieces", "ids_crc32", "log_probability", "inclusion"]
+    if with_ids:
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32())))
+        names.append("ids")
+    return pa.RecordBatch.from_arrays(columns, names=names)
+
+
 def _sample(path: str, k: int, with_ids: bool):
     def run(batches):
         pieces = Pieces(path)
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1), SAMPLED_BYTES):
-                distinct, texts = _distinct_words(data, offsets)
-                lattices = WordLattices(pieces, distinct)
-                doc_ids, seeds = (batch.column(i).slice(row, len(texts)).to_pylist() for i in (0, 2))
-                found = PathSampler(lattices, texts, seeds, k)
-                samples = []
-                for cuts in found.cuts:
-                    joined, ends = lattices.ids_and_ends(found.words, cuts)
-                    samples.append(np.split(joined, np.searchsorted(ends, found.byte_ends[:-1], side="right")))
-                rows, ids = [], []
-                for t, doc_id in enumerate(doc_ids):
-                    for i in range(found.counts[t]):
-                        own = samples[i][t]
-                        rows.append((doc_id, i + 1, len(own), zlib.crc32(own.astype("<u4").tobytes()), found.totals[i, t], found.inclusion[i, t]))
-                        ids.append(own)
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-                names = ["doc_id", "sample", "n_pieces", "ids_crc32", "log_probability", "inclusion"]
-                if with_ids:
-                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32())))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                doc_ids, seeds = (batch.column(i).slice(row, len(offsets) - 1).to_pylist() for i in (0, 2))
+                yield _sample_slice(pieces, data, offsets, doc_ids, seeds, k, with_ids)
 
     return run
 

@@ -189,6 +189,17 @@ def test_a_piece_can_lie_anywhere_in_a_long_word():
     assert not (np.flatnonzero(drawn.reshape(1000, -1)[:, :-1].all(axis=0)) % len("information")).any()
 
 
+def test_pieces_are_sought_only_where_one_begins(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], sampled_segmentations.DEFAULT_PIECES)
+    pieces = sampled_segmentations.Pieces(path)
+    find, sought = pieces.find, []
+    monkeypatch.setattr(pieces, "find", lambda hashes: sought.append(len(hashes)) or find(hashes))
+    word = b" " + b"qzxjvkq" * 200
+    sampled_segmentations.WordLattices(pieces, [word])
+    # No piece is longer than a few of these letters.
+    assert sum(sought) < 5 * len(word)
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye"), ("assistant", None)]
     logged = {1: turns[:1], 2: turns[:2], 3: turns, 4: turns, 5: [turns[1]], 6: [turns[0], turns[2]]}
